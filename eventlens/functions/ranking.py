@@ -52,11 +52,12 @@ def prefix_sum(df: DataFrame, order_col: str, weight_col: str | None = None,
             work = work.join(F.broadcast(bounds), g, "left")
             bounds_col = F.col("_bounds")
         else:
-            bounds_col = work.agg(F.percentile_approx(order_col, probs, APPROX_ACCURACY)).scalar()
+            # A one-row subquery, projected as a column before use in a lambda.
+            work = work.withColumn("_bounds", work.agg(
+                F.percentile_approx(order_col, probs, APPROX_ACCURACY)).scalar())
+            bounds_col = F.col("_bounds")
         value = F.col(order_col)
-        work = work.withColumn("_range", F.size(F.filter(bounds_col, lambda b: b < value)))
-        if g:
-            work = work.drop("_bounds")
+        work = work.withColumn("_range", F.size(F.filter(bounds_col, lambda b: b < value))).drop("_bounds")
     else:
         work = work.withColumn("_range", F.lit(0))
 
