@@ -84,7 +84,7 @@ def dense_rank_by_value(df: DataFrame, value_col: str, out_col: str = "dense_ran
     counts = ranked.groupBy(*g).agg(F.max(out_col).alias(out_col + "_count"))
     ranked = ranked.join(counts, g, "inner") if g else ranked.withColumn(
         out_col + "_count", counts.scalar())
-    return df.join(ranked, g + [value_col], "left")
+    return df.join(ranked, g + [value_col], "left").select(*df.columns, out_col, out_col + "_count")
 
 
 def value_histogram(df: DataFrame, value_col: str, group_cols: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "eventlens",
@@ -75,3 +75,14 @@ def results_folder(spark: SparkSession, name: str) -> str:
     """
     root = spark.conf.get("eventlens.results.dir", None) or os.path.join(checkpoint_root(spark), "results")
     return os.path.join(root, name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate tables that several later steps read (per-user
+    metrics, feature tables): they are computed once, survive the loss of
+    an executor, and later plans start from the stored copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
