@@ -96,12 +96,13 @@ def value_histogram(df: DataFrame, value_col: str, group_cols: Sequence[str] = (
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
                     group_cols: Sequence[str] = (), out_col: str = "quantiles",
-                    ranges: int | None = None) -> DataFrame:
+                    ranges: int | None = None, interpolation: str = "linear") -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics
     (the default of NumPy and pandas), as an array column per group.
 
     For probability p over n values the position is h = p (n - 1); the
     result is v[floor h] + (h - floor h) (v[floor h + 1] - v[floor h]).
+    With ``interpolation="lower"`` the result is v[floor h].
     Nulls and NaN are skipped.  Memory per task stays bounded by the range
     size, unlike an exact percentile aggregate that holds every distinct
     value in one buffer.
@@ -119,7 +120,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     targets = (targets.withColumn("_h", F.col("_p") * (F.col("_total") - 1))
                       .withColumn("_lo", F.floor("_h"))
                       .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_total") - 1))
-                      .withColumn("_frac", F.col("_h") - F.col("_lo")))
+                      .withColumn("_frac", F.col("_h") - F.col("_lo") if interpolation == "linear" else F.lit(0.0)))
     wanted = targets.select(*g, "_i", F.explode(F.array(
         F.struct(F.lit(0).alias("_side"), F.col("_lo").alias("_rank")),
         F.struct(F.lit(1).alias("_side"), F.col("_hi").alias("_rank")))).alias("_t")).select(
