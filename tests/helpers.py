@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -10,21 +11,31 @@ import pandas as pd
 def _norm_value(v):
     if v is None:
         return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
+    if not isinstance(v, (list, tuple)) and pd.isna(v):
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 
 def rows_of(df: pd.DataFrame) -> list[tuple]:
     rows = [tuple(_norm_value(v) for v in r) for r in df.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x) if not isinstance(x, (int, float)) else x)
-                                            for x in r))
+    def key(x):
+        if x is None:
+            return (1, 0, 0.0, "")
+        if isinstance(x, (int, float)) and not isinstance(x, bool):
+            return (0, 0, float(x), "")
+        return (0, 1, 0.0, str(x))
+
+    return sorted(rows, key=lambda r: tuple(key(x) for x in r))
 
 
 def same_value(a, b, rel: float = 1e-9) -> bool:
