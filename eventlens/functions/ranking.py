@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 APPROX_ACCURACY = 10_000
 
 
@@ -31,15 +33,19 @@ def _range_count(df: DataFrame, ranges: int | None) -> int:
 
 def prefix_sum(df: DataFrame, order_col: str, weight_col: str | None = None,
                group_cols: Sequence[str] = (), out_col: str = "cum",
-               ranges: int | None = None) -> DataFrame:
+               ranges: int | None = None, stored: bool = False) -> DataFrame:
     """Add ``out_col``: the running total of ``weight_col`` (1 when omitted)
     over rows ordered by ``order_col`` within each group, current row included.
 
     Rows must be distinct on ``group_cols + [order_col]`` (for instance the
     output of a ``groupBy`` on those columns), so the running total is a
-    function of the key.
+    function of the key.  The input is read three times (range bounds,
+    range totals, ranks), so it is materialised first unless ``stored``
+    says it already is.
     """
     g = list(group_cols)
+    if not stored:
+        df = materialize(df)
     n_ranges = _range_count(df, ranges)
     weight = F.col(weight_col) if weight_col else F.lit(1).cast("long")
     work = df.withColumn("_w", weight)
@@ -80,7 +86,7 @@ def dense_rank_by_value(df: DataFrame, value_col: str, out_col: str = "dense_ran
     distinct values.  Rows with a null value get null."""
     g = list(group_cols)
     distinct = df.select(*g, value_col).where(F.col(value_col).isNotNull()).distinct()
-    ranked = prefix_sum(distinct, value_col, None, g, out_col, ranges)
+    ranked = materialize(prefix_sum(distinct, value_col, None, g, out_col, ranges))
     counts = ranked.groupBy(*g).agg(F.max(out_col).alias(out_col + "_count"))
     ranked = ranked.join(counts, g, "inner") if g else ranked.withColumn(
         out_col + "_count", counts.scalar())
@@ -110,8 +116,9 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     g = list(group_cols)
     clean = df.select(*g, F.col(value_col).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    hist = value_histogram(clean, "_v", g)
-    cum = prefix_sum(hist, "_v", "_n", g, "_cum", ranges).withColumn("_before", F.col("_cum") - F.col("_n"))
+    hist = materialize(value_histogram(clean, "_v", g))
+    cum = prefix_sum(hist, "_v", "_n", g, "_cum", ranges, stored=True).withColumn(
+        "_before", F.col("_cum") - F.col("_n"))
     totals = hist.groupBy(*g).agg(F.sum("_n").alias("_total"))
 
     # Target ranks (0-based) for every probability: lower and upper neighbour.

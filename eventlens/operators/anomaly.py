@@ -43,8 +43,12 @@ def moment_columns(value: str) -> list[Column]:
 
 def add_moments(target: DataFrame, source: DataFrame, value: str, name: str = "_m") -> DataFrame:
     """Attach the moments of ``source.value`` to every row of ``target`` as
-    a struct column, computed once as a one-row scalar subquery."""
-    moments = source.agg(F.struct(*moment_columns(value)).alias(name)).scalar()
+    a struct of literals.  The one-row aggregate runs once, before the main
+    plan: as a scalar subquery it would be copied into every expression that
+    reads a field of it."""
+    row = source.agg(*moment_columns(value)).first()
+    moments = F.struct(F.lit(row["_n"]).cast("long").alias("_n"), F.lit(row["_s"]).cast("double").alias("_s"),
+                       F.lit(row["_ss"]).cast("double").alias("_ss"))
     return target.withColumn(name, moments)
 
 
