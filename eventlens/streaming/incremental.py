@@ -1,10 +1,18 @@
 """Daily incremental maintenance of the per-user activity feature table.
 
-Each run merges one ingestion day.  Only users with rows ingested that day
-are recomputed, from every row ingested up to the end of that day, and
-written as that day's partition of a merge-on-read table whose current
-state is the newest row per user.  A log of merged days makes a rerun of a
-day a no-op.
+Each run merges one ingestion day.  Exact copies of a row carry the same
+``ingested_at``, so they always arrive on the same day and removing repeats
+within the day is exact.  The day's clean rows are reduced to per-(user,
+30-minute chunk) summaries and merged into the stored chunk state; each
+touched user's sessions and features are then derived from their chunk
+summaries alone.  The daily cost follows the new rows and the touched
+users' chunks, not the length of their history.
+
+Both the chunk state and the feature table are merge-on-read tables (one
+partition per merged day, newest row per key wins).  A day counts as merged
+once its feature partition is complete, so a rerun of a merged day is a
+no-op; a day's merge reads only state from earlier days, so redoing an
+interrupted day never counts its rows twice.
 """
 
 from __future__ import annotations
@@ -12,12 +20,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.anomaly import user_activity_features
-from ..operators.preparation import prepare_events
+from ..functions.columns import epoch_micros, nan_to_null
+from ..operators.cleaning import clean_events
+
+SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
 FEATURE_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("total_events", T.LongType()),
@@ -25,15 +35,74 @@ FEATURE_SCHEMA = T.StructType([
     T.StructField("total_spending", T.DoubleType()), T.StructField("avg_spending", T.DoubleType()),
     T.StructField("max_spending", T.DoubleType()),
 ])
+CHUNK_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("_chunk", T.LongType()),
+    T.StructField("_first", T.LongType()), T.StructField("_last", T.LongType()),
+    T.StructField("_typed", T.LongType()), T.StructField("_priced", T.LongType()),
+    T.StructField("_spent", T.DecimalType(38, 2)), T.StructField("_max_price", T.DoubleType()),
+])
+CHUNK_KEYS = ["user_id", "_chunk"]
 
 
 def merged_days(spark: SparkSession, root: str) -> set[dt.date]:
-    """Days already merged into the table at ``root``."""
+    """Days already merged into the table at ``root`` (one small row per day)."""
+    rows = _log(spark, os.path.join(root, "features"), FEATURE_SCHEMA).select("day").distinct().collect()
+    return {r["day"] for r in rows}
+
+
+def _log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    full = T.StructType(schema.fields + [T.StructField("day", T.DateType())])
     try:
-        rows = spark.read.schema("day date").parquet(os.path.join(root, "_merged_days")).collect()
+        return spark.read.schema(full).parquet(path)
     except Exception:
-        return set()
-    return {r["day"] for r in rows}
+        return spark.createDataFrame([], full)
+
+
+def _newest(log_rows: DataFrame, keys: list[str]) -> DataFrame:
+    newest = Window.partitionBy(*keys).orderBy(F.desc("day"))
+    return log_rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n", "day")
+
+
+def day_chunks(raw: DataFrame, day: dt.date) -> DataFrame:
+    """Chunk summaries of the clean, de-duplicated rows ingested on ``day``."""
+    start = dt.datetime.combine(day, dt.time())
+    # A range on the column itself, so the scan skips row groups of other days.
+    in_day = (F.col("ingested_at") >= F.lit(start).cast("timestamp_ntz")) & \
+        (F.col("ingested_at") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    rows = raw.where(in_day).withColumnRenamed("event_time", "timestamp")
+    clean = clean_events(rows)
+    micros = epoch_micros("timestamp")
+    cents = nan_to_null("price").try_cast("decimal(18,2)")
+    return clean.groupBy("user_id", F.floor(micros / F.lit(SESSION_GAP_MICROS)).alias("_chunk")).agg(
+        F.min(micros).alias("_first"), F.max(micros).alias("_last"), F.count("event_type").alias("_typed"),
+        F.count(cents).alias("_priced"), F.sum(cents).cast("decimal(38,2)").alias("_spent"),
+        F.max(nan_to_null("price")).alias("_max_price"))
+
+
+def combine_chunks(chunks: DataFrame) -> DataFrame:
+    """Merge summaries of the same (user, chunk)."""
+    return chunks.groupBy(*CHUNK_KEYS).agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_typed").alias("_typed"),
+        F.sum("_priced").alias("_priced"), F.sum("_spent").cast("decimal(38,2)").alias("_spent"),
+        F.max("_max_price").alias("_max_price"))
+
+
+def features_from_chunks(chunks: DataFrame) -> DataFrame:
+    """Activity features per user from all of the user's chunk summaries."""
+    by_user = Window.partitionBy("user_id").orderBy("_chunk")
+    start = F.when(F.lag("_last").over(by_user).isNull() |
+                   (F.col("_first") - F.lag("_last").over(by_user) > F.lit(SESSION_GAP_MICROS)), 1).otherwise(0)
+    flagged = chunks.withColumn("_start", start)
+    per_user = flagged.groupBy("user_id").agg(
+        F.sum("_typed").alias("total_events"), F.sum("_start").alias("total_sessions"),
+        F.sum("_priced").alias("_priced"), F.sum("_spent").alias("_spent"), F.max("_max_price").alias("max_spending"))
+    return per_user.select(
+        "user_id", F.col("total_events").cast("long"), F.col("total_sessions").cast("long"),
+        F.try_divide(F.col("total_events").cast("double"), F.col("total_sessions").cast("double"))
+        .alias("events_per_session"),
+        F.coalesce(F.col("_spent"), F.lit(0)).cast("double").alias("total_spending"),
+        F.when(F.col("_priced") > 0, F.col("_spent").cast("double") / F.col("_priced")).alias("avg_spending"),
+        "max_spending")
 
 
 def merge_day(spark: SparkSession, raw: DataFrame, root: str, day: dt.date,
@@ -42,23 +111,25 @@ def merge_day(spark: SparkSession, raw: DataFrame, root: str, day: dt.date,
     already merged.  ``already`` saves re-reading the merged-day log."""
     if day in (already if already is not None else merged_days(spark, root)):
         return False
-    ingest_day = F.to_date("ingested_at")
-    touched = raw.where(ingest_day == F.lit(day)).select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    seen = raw.where(ingest_day <= F.lit(day)).join(touched, "user_id", "left_semi")
-    features = user_activity_features(prepare_events(seen))
     day_text = day.isoformat()
-    features.write.mode("overwrite").parquet(os.path.join(root, "features", f"day={day_text}"))
-    spark.createDataFrame([(day,)], "day date").write.mode("overwrite").parquet(
-        os.path.join(root, "_merged_days", f"merged={day_text}"))
+    chunk_log = os.path.join(root, "chunks")
+    delta = day_chunks(raw, day)
+    earlier = _log(spark, chunk_log, CHUNK_SCHEMA).where(F.col("day") < F.lit(day))
+    stored = _newest(earlier, CHUNK_KEYS)
+    touched_chunks = stored.join(delta.select(*CHUNK_KEYS), CHUNK_KEYS, "left_semi")
+    merged = combine_chunks(touched_chunks.unionByName(delta))
+    merged.write.mode("overwrite").parquet(os.path.join(chunk_log, f"day={day_text}"))
+    today = spark.read.schema(CHUNK_SCHEMA).parquet(os.path.join(chunk_log, f"day={day_text}"))
+    users = today.select("user_id").distinct()
+    history = _newest(earlier.join(users, "user_id", "left_semi").unionByName(today.withColumn("day", F.lit(day))),
+                      CHUNK_KEYS)
+    features_from_chunks(history).write.mode("overwrite").parquet(os.path.join(root, "features", f"day={day_text}"))
     return True
 
 
 def current_features(spark: SparkSession, root: str) -> DataFrame:
     """The table as of the last merged day: newest row per user."""
-    full = T.StructType(FEATURE_SCHEMA.fields + [T.StructField("day", T.DateType())])
-    log_rows = spark.read.schema(full).parquet(os.path.join(root, "features"))
-    newest = log_rows.groupBy("user_id").agg(F.max("day").alias("day"))
-    return log_rows.join(newest, ["user_id", "day"]).select(*[f.name for f in FEATURE_SCHEMA.fields])
+    return _newest(_log(spark, os.path.join(root, "features"), FEATURE_SCHEMA), ["user_id"])
 
 
 def ingestion_days(raw: DataFrame) -> list[dt.date]:
