@@ -53,16 +53,16 @@ def whole_user_sample(spark: SparkSession, folder: str) -> DataFrame:
 def _ks_report(full: DataFrame, sample: DataFrame, metrics, rfm_style: bool) -> DataFrame:
     stats = ks_two_sample(full, sample, metrics)
     d, p = F.col("ks_statistic"), F.col("p_value")
-    verdict = F.when(p > 0.05, F.lit(" → REPRESENTATIVE")).otherwise(F.lit(" → NOT REPRESENTATIVE"))
+    outcome = F.when(p > 0.05, F.lit(" → REPRESENTATIVE")).otherwise(F.lit(" → NOT REPRESENTATIVE"))
     if rfm_style:
         text = F.when(F.col("_empty"), F.lit("Insufficient data")).otherwise(
-            F.concat(F.format_string("KS=%.6f, p=%.6f", d, p), verdict))
+            F.concat(F.format_string("KS=%.6f, p=%.6f", d, p), outcome))
         return stats.orderBy("_order").select(
             "metric", round_half_even(d, 6).alias("ks_statistic"), round_half_even(p, 6).alias("p_value"),
             (p > 0.05).alias("is_representative"), text.alias("interpretation"), "sample_size", "full_size",
             round_half_even(F.try_divide(F.col("sample_size").cast("double"), F.col("full_size").cast("double"))
                             * F.lit(100.0), 2).alias("sample_rate"))
-    text = F.concat(F.format_string("p=%.4f", p), verdict)
+    text = F.concat(F.format_string("p=%.4f", p), outcome)
     return stats.orderBy("_order").select(
         F.col("metric").alias("feature"), round_half_even(d, 6).alias("ks_statistic"),
         round_half_even(p, 6).alias("p_value"), (p > 0.05).alias("is_representative"),
