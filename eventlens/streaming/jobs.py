@@ -93,14 +93,27 @@ def compact(spark: SparkSession, table: str, schema: T.StructType, keys: list[st
     latest_per_key(read_log(spark, table, schema), keys).write.mode("overwrite").parquet(target)
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(query_builder, checkpoint: str, spark: SparkSession | None = None,
+         state_partitions: int | None = None) -> None:
+    """Process everything available, then stop.  ``state_partitions`` sets
+    the number of state-store partitions of a new stream (a restarted stream
+    keeps the number recorded in its checkpoint)."""
+    previous = None
+    if spark is not None and state_partitions:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    try:
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
 
 
 # Clean append ----------------------------------------------------------------
 
-def run_clean_append(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None) -> None:
+def run_clean_append(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> None:
     """Append clean rows to ``root/clean`` and rejected rows, with the rule
     they failed, to ``root/quarantine``."""
     events = event_stream(spark, landing, max_files_per_trigger).drop("_arrival")
@@ -111,7 +124,7 @@ def run_clean_append(spark: SparkSession, landing: str, root: str, max_files_per
         write_batch(tagged.where("failed_rule IS NOT NULL"), f"{root}/quarantine", batch_id)
         tagged.unpersist()
 
-    _run(events.writeStream.foreachBatch(per_batch), f"{root}/_checkpoint")
+    _run(events.writeStream.foreachBatch(per_batch), f"{root}/_checkpoint", spark, state_partitions)
 
 
 def clean_table(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +137,8 @@ HOURLY_SCHEMA = T.StructType([T.StructField("hour_start", T.TimestampNTZType()),
                               T.StructField("event_type", T.StringType()), T.StructField("events", T.LongType())])
 
 
-def run_hourly_counts(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None) -> None:
+def run_hourly_counts(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> None:
     """Distinct events per hour and event type, updated as rows arrive."""
     events = event_stream(spark, landing, max_files_per_trigger)
     counts = (events.where(F.col("event_time").isNotNull() & F.col("event_type").isNotNull())
@@ -134,7 +148,7 @@ def run_hourly_counts(spark: SparkSession, landing: str, root: str, max_files_pe
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{root}/hourly", batch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoint")
+    _run(counts.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoint", spark, state_partitions)
 
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +184,8 @@ def sessions_from_chunks(chunks: DataFrame) -> DataFrame:
                             micros_to_ntz("_b").alias("session_end"), F.col("events").cast("long")))
 
 
-def run_sessions(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None) -> None:
+def run_sessions(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> None:
     """Keep per-user sessions current: the state is one row per (user,
     30-minute chunk); each batch re-derives the sessions of the users it
     touched from their chunks, so late rows can extend or join sessions."""
@@ -187,7 +202,7 @@ def run_sessions(spark: SparkSession, landing: str, root: str, max_files_per_tri
                                  ["user_id", "_chunk"])
         write_batch(sessions_from_chunks(current), f"{root}/sessions", batch_id)
 
-    _run(chunks.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoint")
+    _run(chunks.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoint", spark, state_partitions)
 
 
 def session_table(spark: SparkSession, root: str) -> DataFrame:
@@ -206,7 +221,8 @@ DAILY_FUNNEL_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.Struc
                                     T.StructField("users", T.LongType())])
 
 
-def run_daily_funnel(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None) -> None:
+def run_daily_funnel(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> None:
     """Per-day funnel kept current: the state is one row of step flags per
     (date, user); each batch recounts the dates it touched."""
     events = clean_stream(event_stream(spark, landing, max_files_per_trigger))
@@ -228,7 +244,7 @@ def run_daily_funnel(spark: SparkSession, landing: str, root: str, max_files_per
                                    F.col(f"_u{i}").cast("long").alias("users")) for i, s in enumerate(DEFAULT_STEPS)])
         write_batch(counts.select("date", F.inline(steps)), f"{root}/funnel", batch_id)
 
-    _run(flags.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoint")
+    _run(flags.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoint", spark, state_partitions)
 
 
 def daily_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -268,7 +284,8 @@ def fraud_from_state(state: DataFrame) -> DataFrame:
                 .orderBy(F.desc("risk_score"), "user_id"))
 
 
-def run_fraud_flags(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None) -> None:
+def run_fraud_flags(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> None:
     """Per-user running totals for the fraud rules; each batch refreshes the
     current flag list from all users' totals."""
     events = clean_stream(event_stream(spark, landing, max_files_per_trigger))
@@ -286,7 +303,7 @@ def run_fraud_flags(spark: SparkSession, landing: str, root: str, max_files_per_
         current = latest_per_key(read_log(spark, f"{root}/user_state", USER_STATE_SCHEMA), ["user_id"])
         fraud_from_state(current).write.mode("overwrite").parquet(f"{root}/flags_current")
 
-    _run(state.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoint")
+    _run(state.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoint", spark, state_partitions)
 
 
 def fraud_flags(spark: SparkSession, root: str) -> DataFrame:
