@@ -8,10 +8,13 @@ rolling statistics run over that spine.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import MICROS_PER_HOUR, day_start, truncate_ntz, week_ending_sunday
+from ..functions.columns import (MICROS_PER_HOUR, day_start, epoch_micros, micros_to_ntz, truncate_ntz,
+                                 week_ending_sunday)
 
 BUCKETS = {
     "hour": (lambda c: truncate_ntz(c, MICROS_PER_HOUR), "INTERVAL 1 HOUR"),
@@ -19,24 +22,81 @@ BUCKETS = {
     "week": (week_ending_sunday, "INTERVAL 7 DAYS"),
 }
 
+# Frequency strings: a multiple of a fixed unit ("h", "D") is anchored at
+# midnight of the first day; "W" is Monday-Sunday labelled by the Sunday;
+# "MS" and "ME" are calendar months labelled by their first or last day.
+FIXED_UNITS = {"h": MICROS_PER_HOUR, "H": MICROS_PER_HOUR, "D": 24 * MICROS_PER_HOUR}
+FREQUENCY = re.compile(r"^(\d*)(h|H|D|W|MS|ME)$")
+
+
+def _month_label(end: bool):
+    def label(c):
+        first = F.trunc(F.to_date(c), "month")
+        return (F.last_day(first) if end else first).cast("timestamp_ntz")
+    return label
+
 
 def gap_filled_counts(events: DataFrame, bucket: str = "day", time_col: str = "timestamp") -> DataFrame:
-    """Events per bucket (``hour``, ``day`` or ``week``; weeks run Monday to
-    Sunday and are labelled by the Sunday) from the first to the last
-    bucket, empty buckets 0.  No rows for empty input."""
-    if bucket not in BUCKETS:
-        raise ValueError(f"bucket must be one of {sorted(BUCKETS)}")
-    label, step = BUCKETS[bucket]
+    """Events per bucket from the first to the last bucket, empty buckets 0;
+    no rows for empty input.
+
+    ``bucket`` is ``hour``, ``day`` or ``week``, or a frequency string:
+    ``3D``, ``6h`` (fixed widths from midnight of the first day), ``W``
+    (weeks labelled by their Sunday), ``MS`` or ``ME`` (months labelled by
+    their first or last day).
+    """
+    if bucket in BUCKETS:
+        label, step = BUCKETS[bucket]
+        return _gap_fill(events, time_col, label, F.expr(step))
+    match = FREQUENCY.match(bucket)
+    if not match:
+        raise ValueError(f"unsupported bucket {bucket!r}")
+    count = int(match.group(1) or 1)
+    unit = match.group(2)
+    if unit == "W":
+        if count != 1:
+            raise ValueError("only single weeks are supported")
+        return _gap_fill(events, time_col, week_ending_sunday, F.expr("INTERVAL 7 DAYS"))
+    if unit in ("MS", "ME"):
+        if count != 1:
+            raise ValueError("only single months are supported")
+        return _month_gap_fill(events, time_col, unit == "ME")
+    width = count * FIXED_UNITS[unit]
+    origin = events.agg(F.min(day_start(time_col))).scalar()
+    work = events.withColumn("_origin", origin)
+
+    def label(c):
+        offset = epoch_micros(c) - epoch_micros("_origin")
+        return micros_to_ntz(epoch_micros("_origin") + F.floor(offset / F.lit(width)) * F.lit(width))
+    return _gap_fill(work, time_col, label, F.make_dt_interval(secs=F.lit(width / 1_000_000.0)))
+
+
+def _gap_fill(events: DataFrame, time_col: str, label, step) -> DataFrame:
     counts = (events.where(F.col(time_col).isNotNull())
                     .groupBy(label(F.col(time_col)).alias("timestamp"))
                     .agg(F.count(F.lit(1)).alias("count")))
     ends = counts.agg(F.min("timestamp").alias("_a"), F.max("timestamp").alias("_b")).where(F.col("_a").isNotNull())
-    spine = ends.select(F.explode(F.sequence("_a", "_b", F.expr(step))).alias("timestamp"))
+    spine = ends.select(F.explode(F.sequence("_a", "_b", step)).alias("timestamp"))
     return (spine.join(counts, "timestamp", "left")
                  .select("timestamp", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
                  .orderBy("timestamp"))
 
 
+def _month_gap_fill(events: DataFrame, time_col: str, end: bool) -> DataFrame:
+    first_of = _month_label(False)
+    counts = (events.where(F.col(time_col).isNotNull())
+                    .groupBy(first_of(F.col(time_col)).alias("_month"))
+                    .agg(F.count(F.lit(1)).alias("count")))
+    ends = counts.agg(F.min("_month").alias("_a"), F.max("_month").alias("_b")).where(F.col("_a").isNotNull())
+    months = F.transform(F.sequence(F.to_date("_a"), F.to_date("_b"), F.expr("INTERVAL 1 MONTH")),
+                         lambda d: d.cast("timestamp_ntz"))
+    spine = ends.select(F.explode(months).alias("_month"))
+    filled = spine.join(counts, "_month", "left")
+    label = (F.last_day(F.to_date("_month")).cast("timestamp_ntz") if end else F.col("_month"))
+    return filled.select(label.alias("timestamp"), F.coalesce("count", F.lit(0)).cast("long").alias("count")) \
+                 .orderBy("timestamp")
+
+
 def rolling_band(counts: DataFrame, window: int = 7, sigmas: float = 3.0,
                  include_current: bool = True) -> DataFrame:
     """Rolling mean and sample deviation of ``count`` over ``window``

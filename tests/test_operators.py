@@ -363,3 +363,15 @@ def test_isolation_forest_finds_planted_outliers(spark):
     assert ((scores >= -1) & (scores < 0)).all()
     again = {r.user_id for r in forest.isolation_forest_outliers(df.repartition(5), ["f1", "f2"], 0.05)[0].collect()}
     assert again == ids
+
+
+@pytest.mark.parametrize("bucket,freq", [("3D", "3D"), ("6h", "6h"), ("W", "W"), ("MS", "MS"), ("ME", "ME"),
+                                         ("day", "D"), ("hour", "h")])
+def test_buckets_match_pandas_resample(spark, bucket, freq):
+    rng = np.random.default_rng(4)
+    times = [T0 + timedelta(minutes=int(m)) for m in rng.integers(0, 60 * 24 * 75, 300)]
+    df = spark.createDataFrame([(t,) for t in times], "timestamp timestamp_ntz")
+    got = timeseries.gap_filled_counts(df, bucket).toPandas()
+    expected = pd.Series(1, index=pd.DatetimeIndex(times)).resample(freq).count()
+    assert got["count"].tolist() == expected.tolist()
+    assert list(pd.to_datetime(got["timestamp"])) == list(expected.index)
