@@ -375,3 +375,15 @@ def test_buckets_match_pandas_resample(spark, bucket, freq):
     expected = pd.Series(1, index=pd.DatetimeIndex(times)).resample(freq).count()
     assert got["count"].tolist() == expected.tolist()
     assert list(pd.to_datetime(got["timestamp"])) == list(expected.index)
+
+
+def test_approx_daily_users_error_bound(spark, sf001):
+    from eventlens.plans import event_queries as evq
+
+    approx = {r.timestamp.date(): (r.users, r.rows) for r in evq.approx_daily_users(spark, sf001).collect()}
+    exact = {r.date: (r.users, r.events) for r in evq.daily_active_users(spark, sf001).collect()}
+    assert approx.keys() == exact.keys()
+    for day, (users, events) in exact.items():
+        est, rows = approx[day]
+        assert rows == events
+        assert est == users if users < 100 else abs(est - users) <= 0.02 * users
