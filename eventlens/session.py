@@ -78,11 +78,16 @@ def results_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet into a new folder under the shared checkpoint
+    root and continue from the stored copy, cutting the lineage.
 
     Used for intermediate tables that several later steps read (per-user
-    metrics, feature tables): they are computed once, survive the loss of
-    an executor, and later plans start from the stored copy.
+    metrics, feature tables, histograms): they are computed once, survive
+    the loss of an executor, and later reads prune columns.  A plain write
+    computes the input once, where an eager ``checkpoint()`` without caching
+    computes it twice.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
