@@ -15,14 +15,19 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',          # quotes inside values are doubled, as in RFC 4180
     "multiLine": "true",    # values may hold line breaks
+    "ignoreLeadingWhiteSpace": "false",     # ' view' keeps its space
+    "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "nullValue": "",
-    "emptyValue": '""',     # keep empty text distinct from null
+    "nullValue": "",        # null is an empty field; empty text is written as ""
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "dateFormat": "yyyy-MM-dd",
 }
 
+# Reading back: an unquoted empty field is null by itself; a null marker that
+# text never holds (the NUL character) keeps a quoted "" as empty text.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "csv", skip_empty: bool = False,
                 partition_by: list[str] | None = None) -> bool:
@@ -47,4 +52,4 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv", skip_empty: bool = F
 
 def read_csv_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table written by :func:`write_table` back with its schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
