@@ -19,19 +19,21 @@ from .inputs import cleaned_events, prepared_events, users
 log = logging.getLogger("eventlens")
 
 
-def _funnel_sql(events_sql: str, time_col: str = "event_time", segment: str | None = None) -> str:
-    """DuckDB SQL of the view, cart, purchase funnel over ``events_sql``."""
+def _funnel_sql(events_sql: str, time_col: str = "event_time", segment: str | None = None,
+                unit: str = "user_id") -> str:
+    """DuckDB SQL of the view, cart, purchase funnel over ``events_sql``,
+    counting distinct ``unit`` values (users or sessions)."""
     seg_sel = f"{segment} AS segment, " if segment else ""
     seg_grp = f"{segment}, " if segment else ""
     seg_out = "segment, " if segment else ""
     zero = "CASE WHEN segment IS NULL THEN 0 ELSE {x} END" if segment else "{x}"
     return f"""
 WITH flags AS (
-  SELECT {seg_sel}user_id,
+  SELECT {seg_sel}{unit},
          max(CASE WHEN event_type = 'view' THEN 1 ELSE 0 END) AS s0,
          max(CASE WHEN event_type = 'cart' THEN 1 ELSE 0 END) AS s1,
          max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS s2
-  FROM ({events_sql}) GROUP BY {seg_grp}user_id),
+  FROM ({events_sql}) GROUP BY {seg_grp}{unit}),
 counts AS (
   SELECT {seg_out}
          {zero.format(x="count(*) FILTER (WHERE s0 = 1)")} AS u0,
@@ -56,6 +58,9 @@ CONVERSION_FUNNEL_SQL = _funnel_sql(CLEAN_EVENTS_SQL)
 
 FUNNEL_REPORT_SQL = _funnel_sql(PREPARED_EVENTS_SQL, "timestamp")
 
+SESSION_FUNNEL_SQL = (f"SELECT step, step_number, users AS sessions, conversion_rate, drop_off_rate "
+                      f"FROM ({_funnel_sql(PREPARED_EVENTS_SQL, 'timestamp', unit='session_id')})")
+
 CRITICAL_DROP_OFFS_SQL = f"""
 SELECT step, step_number, drop_off_rate, CASE WHEN drop_off_rate >= 40 THEN 'High' ELSE 'Medium' END AS severity
 FROM ({CONVERSION_FUNNEL_SQL}) WHERE drop_off_rate >= 20
@@ -110,6 +115,14 @@ def time_to_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return fn.time_to_conversion(cleaned_events(spark, folder), time_col="event_time")
 
 
+def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """View, cart, purchase funnel counted over 30-minute sessions: a
+    session reaches a step when it holds every step up to it.  Where the
+    user funnel asks who converts at all, this asks how often a visit does."""
+    return fn.conversion_funnel(prepared_events(spark, folder), user_col="session_id").withColumnRenamed(
+        "users", "sessions")
+
+
 def funnel_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Funnel job on prepared events: writes the funnel table (replacing an
     earlier one), logs the critical drop-offs, returns the funnel rows."""
