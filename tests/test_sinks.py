@@ -10,6 +10,7 @@ from eventlens.sources.sinks import read_csv_result, write_table
 
 
 def test_csv_round_trip_keeps_awkward_values(spark):
+    # Made-up rows with awkward text for the test.
     rows = [
         (1, 'comma, and "quotes"', dt.datetime(2024, 1, 1, 10, 0, 59), 1.25),
         (2, "line\nbreak", dt.datetime(2024, 2, 29, 23, 59, 1), None),
