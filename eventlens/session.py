@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,3 +92,20 @@ def materialize(df: DataFrame) -> DataFrame:
     path = work_folder(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int | None):
+    """Use ``count`` shuffle partitions inside the block (no change when
+    None), restoring the session's setting afterwards.  Jobs whose input
+    size is known (one day of events, one micro-batch) size their shuffles
+    with it."""
+    if not count:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(int(count)))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import epoch_micros, nan_to_null
 from ..operators.cleaning import clean_events
+from ..session import shuffle_partitions
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
@@ -137,9 +138,11 @@ def ingestion_days(raw: DataFrame) -> list[dt.date]:
     return [r["d"] for r in raw.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()]
 
 
-def run_all_days(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
-    """Merge every ingestion day in order and return the current table."""
+def run_all_days(spark: SparkSession, raw: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
+    """Merge every ingestion day in order and return the current table.
+    ``partitions`` sizes the shuffles of the daily merges (one day of rows)."""
     already = merged_days(spark, root)
-    for day in ingestion_days(raw):
-        merge_day(spark, raw, root, day, already)
+    with shuffle_partitions(spark, partitions):
+        for day in ingestion_days(raw):
+            merge_day(spark, raw, root, day, already)
     return current_features(spark, root)

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from ..functions.columns import MICROS_PER_HOUR, epoch_micros, nan_to_null, truncate_ntz
 from ..operators import anomaly as an
 from ..operators.funnel import DEFAULT_STEPS
+from ..session import shuffle_partitions
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("event_time", T.TimestampNTZType()), T.StructField("event_type", T.StringType()),
@@ -98,15 +99,8 @@ def _run(query_builder, checkpoint: str, spark: SparkSession | None = None,
     """Process everything available, then stop.  ``state_partitions`` sets
     the number of state-store partitions of a new stream (a restarted stream
     keeps the number recorded in its checkpoint)."""
-    previous = None
-    if spark is not None and state_partitions:
-        previous = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
-    try:
+    with shuffle_partitions(spark, state_partitions if spark is not None else None):
         query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        if previous is not None:
-            spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
 
 
