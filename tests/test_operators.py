@@ -7,7 +7,6 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from eventlens.functions.ranking import dense_rank_by_value, exact_quantiles, prefix_sum
 from eventlens.operators import anomaly as an
