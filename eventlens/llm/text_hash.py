@@ -131,3 +131,8 @@ def shingles(hashes: np.ndarray, ranges: np.ndarray, width: int) -> tuple[np.nda
     fresh[stops[:-1][sizes > 0]] = True
     kept = np.concatenate([[0], np.cumsum(fresh)])
     return out[fresh], kept[stops]
+
+
+def lower(data: np.ndarray) -> np.ndarray:
+    """Bytes with the letters A-Z in lower case."""
+    return _LOWER[data]
