@@ -185,8 +185,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     candidates = connected_components(compare_blocks(
         members.join(classes.select("id", "size", "registers"), "id"), similar, "a bigint, b bigint"))
     members = candidates.select(F.col("node").alias("id"), F.col("component").alias("group"))
-    texts = docs.join(members, docs.doc_id == members.id).select("group", "id", "text")
-    texts = texts.join(classes.select("id", "size"), "id")
+    members = members.join(classes.select("id", "size"), "id")
+    # The ids grow with the corpus: they are merged with the texts at every size, not broadcast at some.
+    texts = docs.join(members.hint("merge"), docs.doc_id == members.id).select("group", "id", "size", "text")
     links = connected_components(compare_blocks(texts, same, "a bigint, b bigint", weight="size"))
 
     found = classes.join(links, classes.id == links.node, "left").select(
