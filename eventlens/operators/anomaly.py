@@ -33,23 +33,20 @@ def _cents(c: str | Column) -> Column:
     return nan_to_null(c).try_cast("decimal(18,2)")
 
 
-def moment_columns(value: str) -> list[Column]:
-    """Aggregates for n, exact sum and exact sum of squares of a 2-decimal
-    column, as doubles."""
-    cents = _cents(value)
-    return [F.count(cents).alias("_n"), F.sum(cents).cast("double").alias("_s"),
-            F.sum(cents * cents).cast("double").alias("_ss")]
+def add_mean_and_sd(target: DataFrame, source: DataFrame, value: str) -> DataFrame:
+    """Attach ``_mean`` and ``_sd`` (sample deviation) of ``source.value`` to
+    every row of ``target`` as literals.  The one-row aggregate runs once,
+    before the main plan: as a scalar subquery it would be copied into every
+    expression that reads a field of it.  Infinite values are left out."""
+    v = finite(value)
+    row = source.agg(F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd")).first()
+    return target.withColumns({"_mean": F.lit(row["mean"]).cast("double"), "_sd": F.lit(row["sd"]).cast("double")})
 
 
-def add_moments(target: DataFrame, source: DataFrame, value: str, name: str = "_m") -> DataFrame:
-    """Attach the moments of ``source.value`` to every row of ``target`` as
-    a struct of literals.  The one-row aggregate runs once, before the main
-    plan: as a scalar subquery it would be copied into every expression that
-    reads a field of it."""
-    row = source.agg(*moment_columns(value)).first()
-    moments = F.struct(F.lit(row["_n"]).cast("long").alias("_n"), F.lit(row["_s"]).cast("double").alias("_s"),
-                       F.lit(row["_ss"]).cast("double").alias("_ss"))
-    return target.withColumn(name, moments)
+def finite(c: str | Column) -> Column:
+    """The value as a double, null for NaN and infinities."""
+    v = nan_to_null(c).cast("double")
+    return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
 def mean_and_sd(n: Column, s: Column, ss: Column) -> tuple[Column, Column]:
@@ -89,9 +86,7 @@ def zscore_outliers(events: DataFrame, value_col: str = "price", threshold: floa
     ``too_high``) and ``deviation`` (absolute z).  A constant column gives
     no rows.
     """
-    work = add_moments(events, events, value_col)
-    mean, sd = mean_and_sd(F.col("_m._n"), F.col("_m._s"), F.col("_m._ss"))
-    work = work.withColumns({"_mean": mean, "_sd": sd}).drop("_m")
+    work = add_mean_and_sd(events, events, value_col)
     v = nan_to_null(value_col)
     low = v < F.col("_mean") - F.lit(threshold) * F.col("_sd")
     high = v > F.col("_mean") + F.lit(threshold) * F.col("_sd")
@@ -137,9 +132,8 @@ def fraud_rule_flags(events: DataFrame, user_features: DataFrame | None = None,
              (F.col("_tmin") == F.col("_tmax")) & (F.col("_events") > F.lit(low_diversity_events))]
     conds.append(F.col("_night") / F.col("_rows") > F.lit(night_share) if has_hour else F.lit(False))
     if has_price:
-        per_user = add_moments(per_user, events, price_col)
-        mean, sd = mean_and_sd(F.col("_m._n"), F.col("_m._s"), F.col("_m._ss"))
-        per_user = per_user.withColumn("_cut", mean + F.lit(price_sigmas) * sd).drop("_m")
+        per_user = add_mean_and_sd(per_user, events, price_col)
+        per_user = per_user.withColumn("_cut", F.col("_mean") + F.lit(price_sigmas) * F.col("_sd"))
         conds.append(F.col("_max_price") > F.col("_cut"))
     else:
         conds.append(F.lit(False))

@@ -69,6 +69,9 @@ def quantile_edges(rfm: DataFrame, metrics: Sequence[str] = METRICS, quantiles:
     is within 1/10,000 of n of the exact rank."""
     probs = [i / quantiles for i in range(quantiles + 1)]
     if approx:
+        # Aim between two ranks: a probability that falls on a rank may return the next value up.
+        n = max(rfm.count(), 1)
+        probs = [min((int(p * (n - 1) + 1e-9) + 0.5) / n, 1.0) for p in probs]
         row = rfm.agg(*[F.percentile_approx(F.col(m).cast("double"), probs, APPROX_ACCURACY).alias(m)
                         for m in metrics]).first()
         return {m: [float(x) for x in (row[m] or [])] for m in metrics}

@@ -215,7 +215,7 @@ def anomaly_scan_job(spark: SparkSession, folder: str, output: str | None = None
         "price_anomalies": an.zscore_outliers(prepared).select(
             "user_id", "timestamp", "event_type", "product_id", "session_id", "price", "anomaly_type", "deviation"),
         "forest_outliers": outliers,
-        "anomalous_days": ts.band_anomalies(ts.gap_filled_counts(prepared, "day"), 7, 3.0, include_current=True),
+        "anomalous_days": ts.band_anomalies(ts.gap_filled_counts(prepared, "day"), 7, 3.0, include_current=False),
     }
     rows = []
     for name, table in tables.items():

@@ -79,7 +79,7 @@ def rfm_sample_ks(spark: SparkSession, folder: str) -> DataFrame:
 def rfm_sample_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Means and medians of the RFM metrics: sample against all users."""
     full = _metrics(spark, folder)
-    sample = _save_ids(spark, draw_fixed(full, CLUSTERING_SAMPLE, SEED), "rfm_sample")
+    sample = _save_ids(spark, draw_fixed(full, CLUSTERING_SAMPLE, SEED), "rfm_drift_sample")
     return mean_median_drift(full, sample, rfm.METRICS)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 CSV_OPTIONS = {
     "header": "true",
@@ -29,14 +30,26 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "csv", skip_empty: bool = False,
                 partition_by: list[str] | None = None) -> bool:
     """Write ``df`` to ``path``, replacing earlier output.
 
     With ``skip_empty`` nothing is written when the result has no rows (one
-    cheap ``isEmpty`` probe); returns whether the table was written.
+    cheap ``isEmpty`` probe), except that rows of an earlier run are replaced
+    by an empty table; returns whether rows were written.
     """
-    if skip_empty and df.isEmpty():
+    empty = skip_empty and df.isEmpty()
+    if empty and not _exists(df.sparkSession, path):
         return False
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -47,7 +60,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv", skip_empty: bool = F
         writer.parquet(path)
     else:
         writer.format(fmt).save(path)
-    return True
+    return not empty
 
 
 def read_csv_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

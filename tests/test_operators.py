@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.functions.ranking import dense_rank_by_value, exact_quantiles, prefix_sum
 from eventlens.operators import anomaly as an
@@ -386,3 +387,25 @@ def test_approx_daily_users_error_bound(spark, sf001):
         est, rows = approx[day]
         assert rows == events
         assert est == users if users < 100 else abs(est - users) <= 0.02 * users
+
+
+def test_statistics_hold_for_any_magnitude(spark):
+    """Small, huge and constant metrics keep their deviations."""
+    from eventlens.operators.anomaly import zscore_outliers
+    from eventlens.operators.clustering import standardise
+    rows = [(0.001, 1e17, 19.97)] * 99 + [(0.004, 4e17, 19.97)]
+    df = spark.createDataFrame(rows, "small double, huge double, same double")
+    assert [r["small"] for r in zscore_outliers(df, "small").collect()] == [0.004]
+    assert [r["huge"] for r in zscore_outliers(df, "huge").collect()] == [4e17]
+    assert zscore_outliers(df, "same").count() == 0
+    assert standardise(df, ["same"]).where("z_same != 0").count() == 0
+
+
+def test_estimated_rfm_scores_match_exact_ones(spark, sf001):
+    """At most one user in a hundred scores differently with estimated quantiles."""
+    from eventlens.plans import rfm_queries
+    cols = ["r_score", "f_score", "m_score"]
+    exact = rfm_queries.rfm_quantile_scores(spark, sf001).select("user_id", *cols)
+    close = rfm_queries.rfm_scores_approx(spark, sf001).select("user_id", *[F.col(c).alias(c + "_2") for c in cols])
+    both = exact.join(close, "user_id")
+    assert both.where(" or ".join(f"{c} != {c}_2" for c in cols)).count() <= 0.01 * both.count()

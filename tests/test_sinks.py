@@ -33,3 +33,11 @@ def test_empty_result_writes_nothing(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="eventlens-sink-test-"), "empty")
     assert write_table(df, path, skip_empty=True) is False
     assert not os.path.exists(path)
+
+
+def test_an_empty_result_replaces_earlier_rows(spark, tmp_path):
+    path = str(tmp_path / "found")
+    df = spark.createDataFrame([(1, "a")], "n int, t string")
+    assert write_table(df, path, skip_empty=True) is True
+    assert write_table(df.limit(0), path, skip_empty=True) is False
+    assert read_csv_result(spark, path, df.schema).count() == 0
