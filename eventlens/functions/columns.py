@@ -75,15 +75,27 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
     return (epoch_micros(end) - epoch_micros(start)) / F.lit(float(MICROS_PER_HOUR))
 
 
-def exact_money_sum(c: str | Column) -> Column:
-    """Sum of a 2-decimal money column, exact, returned as double.
+def finite(c: str | Column) -> Column:
+    """The value as a double, null for NaN and infinities."""
+    v = nan_to_null(c).cast("double")
+    return F.when(F.abs(v) < F.lit(float("inf")), v)
+
+
+def exact_amount(c: str | Column) -> Column:
+    """A finite value as a decimal with ten decimal places, null when it is too
+    large for one (from 1e28 up)."""
+    return finite(c).try_cast("decimal(38,10)")
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Sum of the finite values, returned as double.
 
     Summing doubles gives results that depend on the order of the rows and
-    so on the partitioning.  Summing the cents as a decimal is exact; the
-    result is rounded to double once.  NaN is treated as missing.
+    so on the partitioning.  Summing decimals is exact and is rounded to
+    double once.  Sums with a value too large for a decimal add doubles.
     """
-    cents = nan_to_null(c).try_cast("decimal(38,2)")
-    return F.sum(cents).cast("double")
+    fits = F.count(exact_amount(c)) == F.count(finite(c))
+    return F.coalesce(F.when(fits, F.try_sum(exact_amount(c)).cast("double")), F.sum(finite(c)))
 
 
 def sql_name(c: str) -> str:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import nan_to_null
+from ..functions.columns import exact_sum, finite, nan_to_null
 
 FEATURE_COLUMNS = ("total_events", "total_sessions", "events_per_session",
                    "total_spending", "avg_spending", "max_spending")
@@ -29,10 +29,6 @@ NIGHT_HOURS = (0, 5)
 PRICE_SIGMAS = 4.0
 
 
-def _cents(c: str | Column) -> Column:
-    return nan_to_null(c).try_cast("decimal(18,2)")
-
-
 def add_mean_and_sd(target: DataFrame, source: DataFrame, value: str) -> DataFrame:
     """Attach ``_mean`` and ``_sd`` (sample deviation) of ``source.value`` to
     every row of ``target`` as literals.  The one-row aggregate runs once,
@@ -43,19 +39,6 @@ def add_mean_and_sd(target: DataFrame, source: DataFrame, value: str) -> DataFra
     return target.withColumns({"_mean": F.lit(row["mean"]).cast("double"), "_sd": F.lit(row["sd"]).cast("double")})
 
 
-def finite(c: str | Column) -> Column:
-    """The value as a double, null for NaN and infinities."""
-    v = nan_to_null(c).cast("double")
-    return F.when(F.abs(v) < F.lit(float("inf")), v)
-
-
-def mean_and_sd(n: Column, s: Column, ss: Column) -> tuple[Column, Column]:
-    """Mean and sample standard deviation from n, sum and sum of squares."""
-    mean = s / n
-    var = F.greatest((ss - s * mean) / (n - 1), F.lit(0.0))
-    return mean, F.when(n > 1, F.sqrt(var))
-
-
 def user_activity_features(events: DataFrame, user_col: str = "user_id", type_col: str = "event_type",
                            session_col: str = "session_id", price_col: str | None = "price") -> DataFrame:
     """Per user: events, sessions, events per session and, with a price
@@ -63,8 +46,7 @@ def user_activity_features(events: DataFrame, user_col: str = "user_id", type_co
     aggs = [F.count(type_col).alias("total_events"), F.count_distinct(session_col).alias("total_sessions")]
     has_price = price_col is not None and price_col in events.columns
     if has_price:
-        cents = _cents(price_col)
-        aggs += [F.sum(cents).alias("_spent"), F.count(cents).alias("_priced"),
+        aggs += [exact_sum(price_col).alias("_spent"), F.count(finite(price_col)).alias("_priced"),
                  F.max(nan_to_null(price_col)).alias("max_spending")]
     per_user = events.groupBy(user_col).agg(*aggs)
     cols = [user_col, F.col("total_events").cast("long").alias("total_events"),
@@ -72,9 +54,8 @@ def user_activity_features(events: DataFrame, user_col: str = "user_id", type_co
             F.try_divide(F.col("total_events").cast("double"), F.col("total_sessions").cast("double"))
             .alias("events_per_session")]
     if has_price:
-        spent = F.coalesce(F.col("_spent"), F.lit(0)).cast("double")
-        cols += [spent.alias("total_spending"),
-                 F.when(F.col("_priced") > 0, F.col("_spent").cast("double") / F.col("_priced")).alias("avg_spending"),
+        cols += [F.coalesce(F.col("_spent"), F.lit(0.0)).alias("total_spending"),
+                 F.when(F.col("_priced") > 0, F.col("_spent") / F.col("_priced")).alias("avg_spending"),
                  "max_spending"]
     return per_user.select(*cols)
 

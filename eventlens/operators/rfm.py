@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import MICROS_PER_DAY, epoch_micros, exact_money_sum
+from ..functions.columns import MICROS_PER_DAY, epoch_micros, exact_amount, exact_sum
 from ..functions.ranking import APPROX_ACCURACY, dense_rank_by_value, exact_quantiles
+from ..session import materialize
 
 METRICS = ("recency", "frequency", "monetary")
 
@@ -46,9 +47,9 @@ def rfm_metrics(events: DataFrame, reference_time: Column | None = None, user_co
     aggs = [F.max(t).alias("_last"), F.count(F.lit(1)).alias("frequency")]
     inner_purchases = False
     if revenue_col in events.columns:
-        aggs.append(F.coalesce(exact_money_sum(revenue_col), F.lit(0.0)).alias("monetary"))
+        aggs.append(F.coalesce(exact_sum(revenue_col), F.lit(0.0)).alias("monetary"))
     elif price_col in events.columns:
-        aggs.append(F.coalesce(exact_money_sum(price_col), F.lit(0.0)).alias("monetary"))
+        aggs.append(F.coalesce(exact_sum(price_col), F.lit(0.0)).alias("monetary"))
     else:
         inner_purchases = True
         aggs.append(F.count_if(F.col(type_col) == "purchase").cast("double").alias("monetary"))
@@ -170,7 +171,6 @@ def segment_channel_mix(segmented: DataFrame, profiles: DataFrame, user_col: str
     """Users per segment and acquisition channel, with the channel's share
     of the segment (%, 2 dp).  Users without a profile count as channel null."""
     from ..functions.columns import round_half_even
-    from pyspark.sql import Window
 
     joined = segmented.select(user_col, "segment").join(profiles.select(user_col, channel_col), user_col, "left")
     counts = joined.groupBy("segment", channel_col).agg(F.count(F.lit(1)).alias("users"))
@@ -178,3 +178,56 @@ def segment_channel_mix(segmented: DataFrame, profiles: DataFrame, user_col: str
     share = round_half_even(F.col("users").cast("double") / seg_total.cast("double") * F.lit(100.0), 2)
     return counts.select("segment", F.col(channel_col).alias("channel"), F.col("users").cast("long").alias("users"),
                          share.alias("share_pct"))
+
+
+def monthly_metrics(events: DataFrame, user_col: str = "user_id") -> DataFrame:
+    """RFM metrics of every user at the end of each calendar month from their
+    first event to the last month of the log (``month`` is its first day).
+
+    Events are reduced to one row per user and month; running totals over
+    those rows then stand for all events up to a month's end."""
+    month = F.trunc(F.to_date("timestamp"), "month")
+    active = events.groupBy(user_col, month.alias("month")).agg(
+        F.max("timestamp").alias("_last"), F.count(F.lit(1)).alias("_events"),
+        F.try_sum(exact_amount("price")).alias("_spent"))
+    by_month = Window.partitionBy(user_col).orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = active.withColumn("_final", active.agg(F.max("month")).scalar()).select(
+        user_col, "month", "_last", F.sum("_events").over(so_far).alias("frequency"),
+        F.coalesce(F.try_sum("_spent").over(so_far).cast("double"), F.lit(0.0)).alias("monetary"),
+        F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.col("_final")).alias("_until"))
+    filled = totals.withColumn("month", F.explode(F.sequence("month", "_until", F.expr("INTERVAL 1 MONTH"))))
+    end = F.add_months("month", 1).cast("timestamp_ntz")
+    recency = F.floor((epoch_micros(end) - epoch_micros("_last")) / F.lit(float(MICROS_PER_DAY))).cast("long")
+    return filled.select(user_col, "month", recency.alias("recency"), "frequency", "monetary")
+
+
+def scores_within(rfm: DataFrame, group_col: str, quantiles: int = 5, user_col: str = "user_id") -> DataFrame:
+    """The scores of :func:`assign_rfm_scores`, each group of rows scored by
+    itself and all groups in one pass.  ``rfm`` should be materialised."""
+    long = rfm.select(user_col, group_col, F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in METRICS])).alias("_x")
+    ).select(user_col, group_col, "_x.metric", "_x.value")
+    keys = [group_col, "metric"]
+    edges = materialize(exact_quantiles(long, "value", [i / quantiles for i in range(quantiles + 1)], keys, "_edges"))
+    tied = F.size(F.array_distinct("_edges")) <= quantiles
+    # One row per group and metric.
+    work = long.join(F.broadcast(edges.withColumn("_tied", tied)), keys)
+    inner = F.slice("_edges", 2, quantiles - 1)
+    bins = F.size(F.filter(inner, lambda e: e < F.col("value"))) + 1
+    bins = F.when(F.col("metric") == "recency", F.lit(quantiles + 1) - bins).otherwise(bins)
+    ranked = dense_rank_by_value(work.where("_tied"), "value", "_d", keys)
+    scored = work.where("NOT _tied").select(user_col, *keys, bins.alias("_score")).unionByName(
+        ranked.select(user_col, *keys, _dense_rank_score(F.col("_d"), F.col("_d_count"), quantiles).alias("_score")))
+    return scored.groupBy(user_col, group_col).agg(*[
+        F.max(F.when(F.col("metric") == m, F.col("_score"))).cast("int").alias(f"{m[0]}_score") for m in METRICS])
+
+
+def segment_migration(events: DataFrame) -> DataFrame:
+    """Users per month, segment at the end of the month before (null for users
+    first seen this month) and segment at this month's end."""
+    segments = rfm_segments(scores_within(materialize(monthly_metrics(events)), "month"))
+    before = F.lag("segment").over(Window.partitionBy("user_id").orderBy("month"))
+    moves = segments.select("month", before.alias("from_segment"), F.col("segment").alias("to_segment"))
+    return moves.groupBy(F.date_format("month", "yyyy-MM").alias("month"), "from_segment", "to_segment").agg(
+        F.count(F.lit(1)).alias("users")).orderBy("month", "from_segment", "to_segment")

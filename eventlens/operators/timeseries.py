@@ -17,6 +17,7 @@ from ..functions.columns import (MICROS_PER_HOUR, day_start, epoch_micros, micro
                                  week_ending_sunday)
 
 BUCKETS = {
+    "minute": (lambda c: truncate_ntz(c, MICROS_PER_MINUTE), "INTERVAL 1 MINUTE"),
     "hour": (lambda c: truncate_ntz(c, MICROS_PER_HOUR), "INTERVAL 1 HOUR"),
     "day": (day_start, "INTERVAL 1 DAY"),
     "week": (week_ending_sunday, "INTERVAL 7 DAYS"),
@@ -24,26 +25,21 @@ BUCKETS = {
 
 # Frequency strings: a multiple of a fixed unit ("h", "D") is anchored at
 # midnight of the first day; "W" is Monday-Sunday labelled by the Sunday;
-# "MS" and "ME" are calendar months labelled by their first or last day.
-FIXED_UNITS = {"h": MICROS_PER_HOUR, "H": MICROS_PER_HOUR, "D": 24 * MICROS_PER_HOUR}
-FREQUENCY = re.compile(r"^(\d*)(h|H|D|W|MS|ME)$")
-
-
-def _month_label(end: bool):
-    def label(c):
-        first = F.trunc(F.to_date(c), "month")
-        return (F.last_day(first) if end else first).cast("timestamp_ntz")
-    return label
+# "MS" and "ME" are calendar months labelled by their first or last day, "QS"
+# and "QE" calendar quarters.
+MICROS_PER_MINUTE = MICROS_PER_HOUR // 60
+FIXED_UNITS = {"min": MICROS_PER_MINUTE, "h": MICROS_PER_HOUR, "H": MICROS_PER_HOUR, "D": 24 * MICROS_PER_HOUR}
+FREQUENCY = re.compile(r"^(\d*)(min|h|H|D|W|MS|ME|QS|QE)$")
 
 
 def gap_filled_counts(events: DataFrame, bucket: str = "day", time_col: str = "timestamp") -> DataFrame:
     """Events per bucket from the first to the last bucket, empty buckets 0;
     no rows for empty input.
 
-    ``bucket`` is ``hour``, ``day`` or ``week``, or a frequency string:
+    ``bucket`` is ``minute``, ``hour``, ``day`` or ``week``, or a frequency string:
     ``3D``, ``6h`` (fixed widths from midnight of the first day), ``W``
     (weeks labelled by their Sunday), ``MS`` or ``ME`` (months labelled by
-    their first or last day).
+    their first or last day), ``QS`` or ``QE`` (quarters, likewise).
     """
     if bucket in BUCKETS:
         label, step = BUCKETS[bucket]
@@ -57,10 +53,10 @@ def gap_filled_counts(events: DataFrame, bucket: str = "day", time_col: str = "t
         if count != 1:
             raise ValueError("only single weeks are supported")
         return _gap_fill(events, time_col, week_ending_sunday, F.expr("INTERVAL 7 DAYS"))
-    if unit in ("MS", "ME"):
+    if unit in ("MS", "ME", "QS", "QE"):
         if count != 1:
-            raise ValueError("only single months are supported")
-        return _month_gap_fill(events, time_col, unit == "ME")
+            raise ValueError("only single months and quarters are supported")
+        return _month_gap_fill(events, time_col, 1 if unit[0] == "M" else 3, unit[1] == "E")
     width = count * FIXED_UNITS[unit]
     origin = events.agg(F.min(day_start(time_col))).scalar()
     work = events.withColumn("_origin", origin)
@@ -82,17 +78,17 @@ def _gap_fill(events: DataFrame, time_col: str, label, step) -> DataFrame:
                  .orderBy("timestamp"))
 
 
-def _month_gap_fill(events: DataFrame, time_col: str, end: bool) -> DataFrame:
-    first_of = _month_label(False)
+def _month_gap_fill(events: DataFrame, time_col: str, months_wide: int, end: bool) -> DataFrame:
+    first_day = F.trunc(F.to_date(F.col(time_col)), "month" if months_wide == 1 else "quarter")
     counts = (events.where(F.col(time_col).isNotNull())
-                    .groupBy(first_of(F.col(time_col)).alias("_month"))
+                    .groupBy(first_day.cast("timestamp_ntz").alias("_month"))
                     .agg(F.count(F.lit(1)).alias("count")))
     ends = counts.agg(F.min("_month").alias("_a"), F.max("_month").alias("_b")).where(F.col("_a").isNotNull())
-    months = F.transform(F.sequence(F.to_date("_a"), F.to_date("_b"), F.expr("INTERVAL 1 MONTH")),
+    months = F.transform(F.sequence(F.to_date("_a"), F.to_date("_b"), F.expr(f"INTERVAL {months_wide} MONTHS")),
                          lambda d: d.cast("timestamp_ntz"))
     spine = ends.select(F.explode(months).alias("_month"))
     filled = spine.join(counts, "_month", "left")
-    label = (F.last_day(F.to_date("_month")).cast("timestamp_ntz") if end else F.col("_month"))
+    label = (F.last_day(F.add_months(F.to_date("_month"), months_wide - 1)).cast("timestamp_ntz") if end else F.col("_month"))
     return filled.select(label.alias("timestamp"), F.coalesce("count", F.lit(0)).cast("long").alias("count")) \
                  .orderBy("timestamp")
 
@@ -133,3 +129,21 @@ def band_anomalies(counts: DataFrame, window: int = 7, sigmas: float = 3.0,
     band = rolling_band(counts, window, sigmas, include_current)
     return band.where("is_anomaly").select(
         "timestamp", "count", "rolling_mean", "rolling_std", "lower_bound", "upper_bound", "is_anomaly", "deviation")
+
+
+def daily_peaks(minutes: DataFrame) -> DataFrame:
+    """Per calendar date of a gap-filled minute series: its minutes and events,
+    the busiest minute (the earliest on ties) and the silent minutes, with the
+    most in a row.  A silence across midnight counts on both dates apart.
+
+    All windows run within one date, which has at most 1,440 rows."""
+    number = F.floor(epoch_micros("timestamp") / F.lit(MICROS_PER_MINUTE))
+    so_far = Window.partitionBy("date").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    busy = F.col("count") > 0
+    work = minutes.withColumn("date", F.to_date("timestamp")).withColumn("_minute", number)
+    last_busy = F.coalesce(F.max(F.when(busy, F.col("_minute"))).over(so_far), F.min("_minute").over(so_far) - 1)
+    work = work.withColumn("_silence", F.col("_minute") - last_busy)
+    return work.groupBy("date").agg(
+        F.count(F.lit(1)).alias("minutes"), F.sum("count").alias("events"), F.max("count").alias("peak_events"),
+        F.max_by(F.when(busy, F.col("timestamp")), F.struct(F.col("count"), -F.col("_minute"))).alias("peak_minute"),
+        F.count_if(~busy).alias("silent_minutes"), F.max("_silence").alias("longest_silence")).orderBy("date")

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import day_start
 from ..operators import cleaning
+from ..operators.carts import abandoned_carts
 from ..operators.cleaning import calendar_features, cleaning_report
 from ..operators.preparation import PREPARED_COLUMNS
 from ..operators.sessions import session_summary as summarise_sessions
 from ..operators.sessions import sessionize
+from ..operators.timeseries import daily_peaks, gap_filled_counts
 from ..session import results_folder
 from ..sources.sinks import write_table
-from .inputs import cleaned_events, prepared_events, raw_events
+from .inputs import cleaned_events, prepared_events, raw_events, users
 
 log = logging.getLogger("eventlens")
 
@@ -88,6 +90,31 @@ SELECT c.day_of_week, c.hour, coalesce(n.events, 0) AS events, coalesce(n.users,
 FROM cells c LEFT JOIN counts n USING (day_of_week, hour)
 """
 
+ABANDONED_CART_LIST_SQL = f"""
+WITH p AS ({PREPARED_EVENTS_SQL}),
+c AS (SELECT *, max(timestamp) OVER (PARTITION BY user_id, product_id) AS latest FROM p
+      WHERE event_type IN ('cart', 'remove_from_cart', 'purchase'))
+SELECT user_id, product_id, latest AS carted_at, max(price) AS price,
+       CAST(floor((epoch_us((SELECT max(timestamp) FROM p)) - epoch_us(latest)) / 3600000000.0) AS BIGINT) AS hours_waiting,
+       any_value(channel) AS channel, any_value(marketing_opt_in) AS marketing_opt_in
+FROM c LEFT JOIN shop_users USING (user_id) WHERE timestamp = latest
+GROUP BY user_id, product_id, latest HAVING bool_and(event_type = 'cart')
+"""
+
+TRAFFIC_PEAK_REPORT_SQL = f"""
+WITH n AS (SELECT date_trunc('minute', timestamp) AS t, count(*) AS n FROM ({PREPARED_EVENTS_SQL}) GROUP BY t),
+spine AS (SELECT unnest(generate_series(min(t), max(t), INTERVAL 1 MINUTE)) AS t FROM n),
+m AS (SELECT CAST(t AS DATE) AS date, t, coalesce(n, 0) AS n FROM spine LEFT JOIN n USING (t)),
+runs AS (SELECT date, count(*) AS len FROM (
+           SELECT date, epoch_us(t) // 60000000 - row_number() OVER (PARTITION BY date ORDER BY t) AS run
+           FROM m WHERE n = 0) GROUP BY date, run),
+longest AS (SELECT date, max(len) AS len FROM runs GROUP BY date)
+SELECT date, count(*) AS minutes, CAST(sum(n) AS BIGINT) AS events, max(n) AS peak_events,
+       CASE WHEN max(n) > 0 THEN arg_max(t, n * 10000 - (hour(t) * 60 + minute(t))) END AS peak_minute,
+       count(*) FILTER (n = 0) AS silent_minutes, coalesce(any_value(len), 0) AS longest_silence
+FROM m LEFT JOIN longest USING (date) GROUP BY date
+"""
+
 SESSION_SUMMARY_SQL = f"""
 SELECT session_id, any_value(user_id) AS user_id, min(timestamp) AS session_start, max(timestamp) AS session_end,
        CAST(date_diff('second', min(timestamp), max(timestamp)) AS BIGINT) AS duration_seconds,
@@ -193,3 +220,17 @@ def hourly_weekday_activity(spark: SparkSession, folder: str) -> DataFrame:
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per 30-minute session."""
     return summarise_sessions(prepared_events(spark, folder))
+
+
+def abandoned_cart_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Products left in the cart, with what a reminder mail needs to know of
+    the user.  Users without consent are listed too."""
+    profiles = users(spark, folder).select("user_id", "channel", "marketing_opt_in")
+    return abandoned_carts(prepared_events(spark, folder)).join(profiles, "user_id", "left")
+
+
+def traffic_peak_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Busiest minute and silent stretches per day; writes the minute series."""
+    path = output or results_folder(spark, "events_per_minute")
+    write_table(gap_filled_counts(prepared_events(spark, folder), "minute"), path, fmt="parquet")
+    return daily_peaks(spark.read.parquet(path))

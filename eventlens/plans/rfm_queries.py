@@ -176,3 +176,8 @@ def rfm_segment_report(spark: SparkSession, folder: str, output: str | None = No
     for row in stored.groupBy("segment").count().orderBy(F.desc("count"), "segment").collect():
         log.info("segment %s: %d users", row["segment"], row["count"])
     return stored
+
+
+def rfm_segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """How users move between segments from month to month."""
+    return rfm.segment_migration(prepared_events(spark, folder))

@@ -17,6 +17,7 @@ SHOP_ORDERS = "shop_orders"
 SHOP_USERS = "shop_users"
 EXPORT_FILES = "export_files"
 EXPORT_LINES = "export_lines"
+EXCHANGE_RATES = "exchange_rates"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import epoch_micros, nan_to_null
+from ..functions.columns import epoch_micros, exact_amount, nan_to_null
 from ..operators.cleaning import clean_events
 from ..session import shuffle_partitions
 
@@ -40,7 +40,7 @@ CHUNK_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("_chunk", T.LongType()),
     T.StructField("_first", T.LongType()), T.StructField("_last", T.LongType()),
     T.StructField("_typed", T.LongType()), T.StructField("_priced", T.LongType()),
-    T.StructField("_spent", T.DecimalType(38, 2)), T.StructField("_max_price", T.DoubleType()),
+    T.StructField("_spent", T.DecimalType(38, 10)), T.StructField("_max_price", T.DoubleType()),
 ])
 CHUNK_KEYS = ["user_id", "_chunk"]
 
@@ -73,10 +73,10 @@ def day_chunks(raw: DataFrame, day: dt.date) -> DataFrame:
     rows = raw.where(in_day).withColumnRenamed("event_time", "timestamp")
     clean = clean_events(rows)
     micros = epoch_micros("timestamp")
-    cents = nan_to_null("price").try_cast("decimal(18,2)")
+    amount = exact_amount("price")
     return clean.groupBy("user_id", F.floor(micros / F.lit(SESSION_GAP_MICROS)).alias("_chunk")).agg(
         F.min(micros).alias("_first"), F.max(micros).alias("_last"), F.count("event_type").alias("_typed"),
-        F.count(cents).alias("_priced"), F.sum(cents).cast("decimal(38,2)").alias("_spent"),
+        F.count(amount).alias("_priced"), F.try_sum(amount).alias("_spent"),
         F.max(nan_to_null("price")).alias("_max_price"))
 
 
@@ -84,7 +84,7 @@ def combine_chunks(chunks: DataFrame) -> DataFrame:
     """Merge summaries of the same (user, chunk)."""
     return chunks.groupBy(*CHUNK_KEYS).agg(
         F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_typed").alias("_typed"),
-        F.sum("_priced").alias("_priced"), F.sum("_spent").cast("decimal(38,2)").alias("_spent"),
+        F.sum("_priced").alias("_priced"), F.try_sum("_spent").alias("_spent"),
         F.max("_max_price").alias("_max_price"))
 
 
@@ -96,7 +96,7 @@ def features_from_chunks(chunks: DataFrame) -> DataFrame:
     flagged = chunks.withColumn("_start", start)
     per_user = flagged.groupBy("user_id").agg(
         F.sum("_typed").alias("total_events"), F.sum("_start").alias("total_sessions"),
-        F.sum("_priced").alias("_priced"), F.sum("_spent").alias("_spent"), F.max("_max_price").alias("max_spending"))
+        F.sum("_priced").alias("_priced"), F.try_sum("_spent").alias("_spent"), F.max("_max_price").alias("max_spending"))
     return per_user.select(
         "user_id", F.col("total_events").cast("long"), F.col("total_sessions").cast("long"),
         F.try_divide(F.col("total_events").cast("double"), F.col("total_sessions").cast("double"))

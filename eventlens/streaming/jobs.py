@@ -22,8 +22,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
-from ..functions.columns import MICROS_PER_HOUR, epoch_micros, nan_to_null, truncate_ntz
+from ..functions.columns import MICROS_PER_HOUR, epoch_micros, finite, nan_to_null, truncate_ntz
 from ..operators import anomaly as an
 from ..operators.funnel import DEFAULT_STEPS
 from ..session import shuffle_partitions
@@ -75,11 +76,14 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 
 def read_log(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All batch partitions of a table written by :func:`write_batch`."""
+    """All batch partitions of a table written by :func:`write_batch`; no
+    rows before the first batch."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     try:
         return spark.read.schema(full).parquet(table)
-    except Exception:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 
@@ -252,7 +256,7 @@ USER_STATE_SCHEMA = T.StructType([
     T.StructField("_rows", T.LongType()), T.StructField("_tmin", T.StringType()),
     T.StructField("_tmax", T.StringType()), T.StructField("_night", T.LongType()),
     T.StructField("_max_price", T.DoubleType()), T.StructField("_pn", T.LongType()),
-    T.StructField("_ps", T.DecimalType(38, 2)), T.StructField("_pss", T.DecimalType(38, 4)),
+    T.StructField("_pmean", T.DoubleType()), T.StructField("_pvar", T.DoubleType()),
 ])
 FRAUD_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("flags", T.StringType()),
                              T.StructField("total_events", T.LongType()), T.StructField("risk_score", T.IntegerType())])
@@ -261,17 +265,19 @@ FRAUD_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructFie
 def fraud_from_state(state: DataFrame) -> DataFrame:
     """Fraud flags from per-user running totals; the price cut-off uses the
     totals of all users, so it always reflects every row seen."""
-    moments = state.agg(F.struct(F.sum("_pn").alias("_n"), F.sum("_ps").cast("double").alias("_s"),
-                                 F.sum("_pss").cast("double").alias("_ss")).alias("_m")).scalar()
-    work = state.withColumn("_m", moments)
-    mean, sd = an.mean_and_sd(F.col("_m._n"), F.col("_m._s"), F.col("_m._ss"))
+    n = F.col("_pn").cast("double")
+    mean = state.agg(F.try_divide(F.sum(n * F.col("_pmean")), F.sum(n))).first()[0]
+    # Squares around the overall mean: within each user, plus between users.
+    offset = F.col("_pmean") - F.lit(mean)
+    sd = state.agg(F.sqrt(F.try_divide(F.sum(n * (F.col("_pvar") + offset * offset)), F.sum(n) - 1))).first()[0]
+    cut = None if mean is None or sd is None else mean + an.PRICE_SIGMAS * sd
     conds = [F.col("_events") > F.lit(an.HIGH_FREQUENCY_EVENTS),
              (F.col("_tmin") == F.col("_tmax")) & (F.col("_events") > F.lit(an.LOW_DIVERSITY_EVENTS)),
              F.col("_night") / F.col("_rows") > F.lit(an.NIGHT_SHARE),
-             F.col("_max_price") > mean + F.lit(an.PRICE_SIGMAS) * sd]
+             F.col("_max_price") > F.lit(cut).cast("double")]
     names = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n))
                                       for c, n in zip(conds, an.FRAUD_RULES)]))
-    return (work.withColumn("_names", names).where(F.size("_names") > 0)
+    return (state.withColumn("_names", names).where(F.size("_names") > 0)
                 .select("user_id", F.array_join("_names", ", ").alias("flags"),
                         F.col("_events").cast("long").alias("total_events"),
                         F.size("_names").cast("int").alias("risk_score"))
@@ -285,12 +291,12 @@ def run_fraud_flags(spark: SparkSession, landing: str, root: str, max_files_per_
     events = clean_stream(event_stream(spark, landing, max_files_per_trigger))
     t = F.col("event_type")
     h = F.hour("event_time")
-    cents = nan_to_null("price").try_cast("decimal(18,2)")
+    price = finite("price")
     state = events.groupBy("user_id").agg(
         F.count(t).alias("_events"), F.count(F.lit(1)).alias("_rows"), F.min(t).alias("_tmin"),
         F.max(t).alias("_tmax"), F.count_if((h >= 0) & (h <= 5)).alias("_night"),
-        F.max(nan_to_null("price")).alias("_max_price"), F.count(cents).alias("_pn"),
-        F.sum(cents).cast("decimal(38,2)").alias("_ps"), F.sum(cents * cents).cast("decimal(38,4)").alias("_pss"))
+        F.max(nan_to_null("price")).alias("_max_price"), F.count(price).alias("_pn"),
+        F.avg(price).alias("_pmean"), F.var_pop(price).alias("_pvar"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{root}/user_state", batch_id)

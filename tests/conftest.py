@@ -14,7 +14,7 @@ import pytest
 
 from eventlens.session import build_session
 
-TABLES = ("shop_events", "shop_orders", "shop_users", "export_files", "export_lines")
+TABLES = ("shop_events", "shop_orders", "shop_users", "export_files", "export_lines", "exchange_rates")
 
 
 def data_root() -> str:

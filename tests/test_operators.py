@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.ranking import dense_rank_by_value, exact_quantiles, prefix_sum
 from eventlens.operators import anomaly as an
 from eventlens.operators import cleaning, clustering, cohort, funnel, rfm, sampling, sessions, timeseries
+from eventlens.plans.inputs import prepared_events
 
 T0 = datetime(2024, 1, 1, 0, 0, 0)
 BASE = "user_id bigint, event_type string, timestamp timestamp_ntz"
@@ -409,3 +411,38 @@ def test_estimated_rfm_scores_match_exact_ones(spark, sf001):
     close = rfm_queries.rfm_scores_approx(spark, sf001).select("user_id", *[F.col(c).alias(c + "_2") for c in cols])
     both = exact.join(close, "user_id")
     assert both.where(" or ".join(f"{c} != {c}_2" for c in cols)).count() <= 0.01 * both.count()
+
+
+def test_segment_migration_equals_scoring_each_month_alone(spark, sf0001):
+    """The one-pass result against metrics, scores and names worked out anew for every month."""
+    events = prepared_events(spark, sf0001).select("user_id", "timestamp", "price").cache()
+    months = [datetime(2024, m, 1) for m in range(1, 8)]
+    expected, before = Counter(), {}
+    for start, end in zip(months, months[1:]):
+        metrics = rfm.rfm_metrics(events.where(F.col("timestamp") < F.lit(end).cast("timestamp_ntz")),
+                                  F.lit(end).cast("timestamp_ntz")).cache()
+        now = {r["user_id"]: r["segment"] for r in rfm.rfm_segments(rfm.assign_rfm_scores(metrics)).collect()}
+        expected.update((start.strftime("%Y-%m"), before.get(u), s) for u, s in now.items())
+        before = now
+    actual = {tuple(r)[:3]: r["users"] for r in rfm.segment_migration(events).collect()}
+    assert actual == dict(expected)
+
+
+@pytest.mark.parametrize("values", [[0.001] * 3 + [0.004], [1e17, 2e17, 3e17], [1e30, 2e30], [19.97] * 5])
+def test_spending_is_right_for_any_metric(spark, values):
+    rows = [(1, "purchase", T0, v, "s") for v in values]
+    df = events(spark, rows, BASE + ", price double, session_id string")
+    row = an.user_activity_features(df).first()
+    assert row["total_spending"] == pytest.approx(sum(values), rel=1e-12)
+    assert row["avg_spending"] == pytest.approx(sum(values) / len(values), rel=1e-12)
+    assert rfm.rfm_metrics(df).first()["monetary"] == pytest.approx(sum(values), rel=1e-12)
+
+
+def test_quarter_and_minute_buckets(spark):
+    df = events(spark, [(1, "view", datetime(2023, 11, 5, 10, 0, 30)), (1, "view", datetime(2024, 4, 1))])
+    assert [tuple(r) for r in timeseries.gap_filled_counts(df, "QS").collect()] == [
+        (datetime(2023, 10, 1), 1), (datetime(2024, 1, 1), 0), (datetime(2024, 4, 1), 1)]
+    assert timeseries.gap_filled_counts(df, "QE").first()["timestamp"] == datetime(2023, 12, 31)
+    short = events(spark, [(1, "view", T0), (1, "view", T0 + timedelta(minutes=16))])
+    assert [r["count"] for r in timeseries.gap_filled_counts(short, "15min").collect()] == [1, 1]
+    assert timeseries.gap_filled_counts(short, "minute").count() == 17
