@@ -446,3 +446,18 @@ def test_quarter_and_minute_buckets(spark):
     short = events(spark, [(1, "view", T0), (1, "view", T0 + timedelta(minutes=16))])
     assert [r["count"] for r in timeseries.gap_filled_counts(short, "15min").collect()] == [1, 1]
     assert timeseries.gap_filled_counts(short, "minute").count() == 17
+
+
+def test_squared_silhouette_matches_brute_force(spark):
+    rng = np.random.default_rng(3)
+    pts, lab = rng.normal(size=(60, 2)), rng.integers(0, 3, 60)
+    df = spark.createDataFrame([(i, float(p[0]), float(p[1]), int(c)) for i, (p, c) in enumerate(zip(pts, lab))],
+                               "user_id bigint, x double, y double, cluster int")
+    d = ((pts[:, None] - pts[None]) ** 2).sum(axis=2)
+    scores = []
+    for i in range(60):
+        own = d[i, lab == lab[i]].sum() / ((lab == lab[i]).sum() - 1)
+        other = min(d[i, lab == c].mean() for c in set(lab) - {lab[i]})
+        scores.append((other - own) / max(own, other))
+    assert clustering.squared_silhouette(df, ["x", "y"]) == pytest.approx(np.mean(scores))
+    assert clustering.squared_silhouette(df.where("cluster = 0"), ["x", "y"]) is None
