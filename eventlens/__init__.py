@@ -13,4 +13,9 @@ Layout:
 * ``eventlens.streaming`` -- incremental and Structured Streaming jobs
 """
 
+import logging
+
+# Jobs report row counts at this level; the caller's handlers decide where to.
+logging.getLogger("eventlens").setLevel(logging.INFO)
+
 __version__ = "0.1.0"

@@ -6,9 +6,15 @@ filter and the value-domain filter.  Each step is also available alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
+log = logging.getLogger("eventlens")
+
 REQUIRED_COLUMNS = ("user_id", "event_type", "timestamp")
 
 
@@ -52,25 +58,31 @@ def clean_events(df: DataFrame, user_col: str = "user_id", type_col: str = "even
     return value_domain_filter(required_field_filter(exact_dedupe(df), user_col, type_col, time_col))
 
 
-def cleaning_report(raw: DataFrame, user_col: str = "user_id", type_col: str = "event_type",
-                    time_col: str = "timestamp") -> DataFrame:
-    """Row counts at each cleaning stage, one row, computed in one pass over
-    the de-duplicated rows (no separate scans per stage)."""
-    distinct = exact_dedupe(raw)
-    required = F.lit(True)
+def clean_with_report(raw: DataFrame, user_col: str = "user_id", type_col: str = "event_type",
+                      time_col: str = "timestamp") -> tuple[DataFrame, Row]:
+    """:func:`clean_events` with the rows that each step drops.  The distinct
+    rows are stored, so the costly de-duplication runs once for both."""
+    distinct = materialize(exact_dedupe(raw))
+    complete = F.lit(True)
     for c in (user_col, type_col, time_col):
-        if c in raw.columns:
-            required = required & F.col(c).isNotNull()
-    domain = F.lit(True)
+        complete = complete & F.col(c).isNotNull()
+    price_ok = F.lit(True)
     if "price" in raw.columns:
-        domain = domain & F.col("price").isNotNull() & ~F.isnan("price") & (F.col("price") >= 0)
+        price_ok = F.coalesce(~F.isnan("price") & (F.col("price") >= 0), F.lit(False))
+    quantity_ok = F.lit(True)
     if "quantity" in raw.columns:
-        domain = domain & F.col("quantity").isNotNull() & (F.col("quantity") > 0)
-    counts = distinct.agg(
-        F.count(F.lit(1)).alias("rows_distinct"),
-        F.count_if(required).alias("rows_with_required_fields"),
-        F.count_if(required & domain).alias("rows_after"))
-    return counts.select(raw.agg(F.count(F.lit(1))).scalar().alias("rows_before"), "*")
+        quantity_ok = F.coalesce(F.col("quantity") > 0, F.lit(False))
+    report = distinct.agg(
+        F.count(F.lit(1)).alias("distinct"), F.count_if(~complete).alias("incomplete"),
+        F.count_if(complete & ~price_ok).alias("bad_price"),
+        F.count_if(complete & price_ok & ~quantity_ok).alias("bad_quantity"),
+        F.count_if(complete & price_ok & quantity_ok).alias("kept"))
+    report = report.select(raw.agg(F.count(F.lit(1))).scalar().alias("rows"), "*").first()
+    cleaned = value_domain_filter(required_field_filter(distinct, user_col, type_col, time_col))
+    log.info("cleaning: %d rows, %d repeats, %d incomplete, %d with a bad price, %d with a bad quantity, %d kept",
+             report["rows"], report["rows"] - report["distinct"], report["incomplete"], report["bad_price"],
+             report["bad_quantity"], report["kept"])
+    return cleaned, report
 
 
 def calendar_features(df: DataFrame, time_col: str = "timestamp") -> DataFrame:

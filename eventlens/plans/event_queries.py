@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import day_start
 from ..operators import cleaning
 from ..operators.carts import abandoned_carts
-from ..operators.cleaning import calendar_features, cleaning_report
+from ..operators.cleaning import calendar_features
 from ..operators.preparation import PREPARED_COLUMNS
 from ..operators.sessions import session_summary as summarise_sessions
 from ..operators.sessions import sessionize
@@ -141,11 +141,7 @@ def value_domain_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_events(spark: SparkSession, folder: str) -> DataFrame:
     """The standard cleaning; logs the row counts before and after."""
-    raw = raw_events(spark, folder)
-    if log.isEnabledFor(logging.INFO):
-        report = cleaning_report(raw, time_col="event_time").first()
-        log.info("cleaning: %d rows before, %d after", report["rows_before"], report["rows_after"])
-    return cleaned_events(spark, folder)
+    return cleaning.clean_with_report(raw_events(spark, folder), time_col="event_time")[0]
 
 
 def calendar_features_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,11 +167,9 @@ def event_preparation(spark: SparkSession, folder: str, output: str | None = Non
     prepared = prepared_events(spark, folder).select(*PREPARED_COLUMNS)
     write_table(prepared, path, fmt="parquet")
     stored = spark.read.parquet(path)
-    if log.isEnabledFor(logging.INFO):
-        before = raw_events(spark, folder).count()
-        summary = stored.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("session_id").alias("sessions")).first()
-        log.info("event preparation: %d rows before cleaning, %d after, %d sessions",
-                 before, summary["rows"], summary["sessions"])
+    summary = stored.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("session_id").alias("sessions")).first()
+    log.info("event preparation: %d rows before cleaning, %d after, %d sessions",
+             raw_events(spark, folder).count(), summary["rows"], summary["sessions"])
     return stored
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from eventlens.operators import rfm
-from eventlens.plans import cluster_queries, report_queries
+from eventlens.plans import cluster_queries, event_queries, report_queries
 from eventlens.plans.inputs import prepared_events
 
 
@@ -48,3 +48,14 @@ def test_insights_agree_with_the_figures(spark, sf0001):
     assert sentences[1] == f"The largest segment: {top['segment']} ({top['users']} of users)"
     assert sentences[2] == f"Average retention after a month: {kpi['retention_30d']:.1f}%"
     assert sentences[3] == f"Detected {kpi['anomalies_detected']} users with potential anomalies"
+
+
+def test_cleaning_reports_what_each_rule_drops(spark, sf0001, caplog):
+    kept = event_queries.clean_events(spark, sf0001).count()
+    raw = spark.read.parquet(f"{sf0001}/shop_events.parquet").toPandas()
+    distinct = raw.drop_duplicates()
+    complete = distinct.dropna(subset=["user_id", "event_type", "event_time"])
+    priced = complete[complete["price"] >= 0]
+    assert [r.args for r in caplog.records if r.message.startswith("cleaning")] == [
+        (len(raw), len(raw) - len(distinct), len(distinct) - len(complete), len(complete) - len(priced),
+         len(priced) - kept, kept)]
