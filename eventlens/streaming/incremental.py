@@ -23,6 +23,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from ..functions.columns import epoch_micros, exact_amount, nan_to_null
 from ..operators.cleaning import clean_events
@@ -55,7 +56,9 @@ def _log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(schema.fields + [T.StructField("day", T.DateType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except Exception:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 
