@@ -133,11 +133,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     1. Documents with equal sets become one class (any number of copies is one
        row from here on).
-    2. Classes that share a band of HyperMinHash registers fall into a group.
-       Within groups, registers alone rule out pairs far from the threshold.
-    3. What is still together is compared on full shingle sets.
+    2. Classes that share a band of HyperMinHash registers fall into a bucket.
+       Within buckets, registers alone rule out pairs far from the threshold.
+       Buckets are not joined before that: texts that share some boilerplate
+       meet in a few small buckets, not in one group that grows with the corpus.
+    3. What is still linked is compared on full shingle sets.
 
-    Groups are compared in bounded blocks, so no link is skipped because its
+    Both are compared in bounded blocks, so no link is skipped because its
     group is large, and only spanning edges of each block leave a task.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
@@ -156,8 +158,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     bands = classes.select("id", F.posexplode(F.array(*[F.expr(f"substring(registers, {1 + i * width}, {width})")
                                                         for i in range(BANDS)])).alias("band", "part"))
     buckets = bands.select("id", F.xxhash64("band", "part").alias("bucket"))
-    heads = buckets.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("tail")).where("head < tail")
-    groups = connected_components(buckets.join(heads, "bucket").select(F.col("id").alias("a"), F.col("head").alias("b")))
+    shared = buckets.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("tail")).where("head < tail")
+    members = materialize(buckets.join(shared, "bucket").select("id", F.col("bucket").alias("group")))
 
     def similar(group: int, across: np.ndarray, table: pa.Table) -> dict[str, np.ndarray]:
         codes = np.frombuffer(b"".join(table["registers"].to_pylist()), dtype=np.uint8).reshape(-1, REGISTERS)
@@ -181,7 +183,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         sizes = np.diff(ranges)
         return _edges(table["id"].to_numpy(), 100 * common >= percent * (np.add.outer(sizes, sizes) - common))
 
-    members = groups.select(F.col("node").alias("id"), F.col("component").alias("group"))
     candidates = connected_components(compare_blocks(
         members.join(classes.select("id", "size", "registers"), "id"), similar, "a bigint, b bigint"))
     members = candidates.select(F.col("node").alias("id"), F.col("component").alias("group"))
