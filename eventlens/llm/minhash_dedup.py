@@ -158,7 +158,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     bands = classes.select("id", F.posexplode(F.array(*[F.expr(f"substring(registers, {1 + i * width}, {width})")
                                                         for i in range(BANDS)])).alias("band", "part"))
     buckets = bands.select("id", F.xxhash64("band", "part").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("tail")).where("head < tail")
+    # Copies meet in many bands: of buckets with the same members one is enough.
+    shared = (buckets.groupBy("bucket").agg(
+        F.min("id").alias("head"), F.max("id").alias("tail"), F.count(F.lit(1)).alias("n"),
+        F.sum(F.hash("id").cast("long")).alias("total"), F.bit_xor(F.xxhash64("id")).alias("mark"))
+        .where("head < tail").groupBy("head", "tail", "n", "total", "mark").agg(F.min("bucket").alias("bucket")))
     members = materialize(buckets.join(shared, "bucket").select("id", F.col("bucket").alias("group")))
 
     def similar(group: int, across: np.ndarray, table: pa.Table) -> dict[str, np.ndarray]:
