@@ -17,6 +17,7 @@ Every job:
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -41,18 +42,24 @@ EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
 
+def landed_rows(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rows of the landing folder as a stream, copies included."""
+    reader = spark.readStream.schema(EVENT_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(landing)
+
+
 def event_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
                  dedupe_delay: str = "1 day") -> DataFrame:
     """The arriving events with exact copies removed.
 
     Copies are equal in every column, ``ingested_at`` included, so the
     dedupe key carries the arrival time and its state expires with the
-    watermark.
+    watermark.  Rows that land more than ``dedupe_delay`` behind the newest
+    are not counted; :func:`run_clean_append` keeps them.
     """
-    reader = spark.readStream.schema(EVENT_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(landing)
+    stream = landed_rows(spark, landing, max_files_per_trigger)
     arrival = stream.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
     return arrival.withWatermark("_arrival", dedupe_delay).dropDuplicates(EVENT_COLUMNS + ["_arrival"])
 
@@ -113,16 +120,49 @@ def _run(query_builder, checkpoint: str, spark: SparkSession | None = None,
 def run_clean_append(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None,
         state_partitions: int | None = None) -> None:
     """Append clean rows to ``root/clean`` and rejected rows, with the rule
-    they failed, to ``root/quarantine``."""
-    events = event_stream(spark, landing, max_files_per_trigger).drop("_arrival")
+    they failed, to ``root/quarantine``.
 
+    Rows may land any time after they were ingested.  Copies carry the same
+    ``ingested_at``, so a batch drops those that earlier batches stored for
+    its own ingestion days, and reads no other days.
+    """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("failed_rule", failed_rule(batch)).persist()
+        batch = batch.persist()
+        here = ingested_on(ingestion_days(batch))
+        stored = [read_log(spark, f"{root}/{name}", EVENT_SCHEMA).where(here & (F.col("batch_id") < batch_id))
+                  for name in ("clean", "quarantine")]
+        earlier = stored[0].unionByName(stored[1]).select(*[F.col(c).alias(f"_{c}") for c in EVENT_COLUMNS])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in EVENT_COLUMNS]
+        new = batch.dropDuplicates(EVENT_COLUMNS).join(earlier, same, "left_anti")
+        tagged = new.withColumn("failed_rule", failed_rule(new)).persist()
         write_batch(tagged.where("failed_rule IS NULL").drop("failed_rule"), f"{root}/clean", batch_id)
         write_batch(tagged.where("failed_rule IS NOT NULL"), f"{root}/quarantine", batch_id)
         tagged.unpersist()
+        batch.unpersist()
+
+    _run(landed_rows(spark, landing, max_files_per_trigger).writeStream.foreachBatch(per_batch), f"{root}/_checkpoint",
+         spark, state_partitions)
+
+
+def ingestion_days(rows: DataFrame) -> list[dt.date]:
+    """The days on which rows were ingested, in order (one small row per day)."""
+    days = rows.select(F.to_date("ingested_at").alias("day")).distinct().dropna().collect()
+    return sorted(r["day"] for r in days)
 
-    _run(events.writeStream.foreachBatch(per_batch), f"{root}/_checkpoint", spark, state_partitions)
+
+def ingested_on(days: list[dt.date]) -> Column:
+    """True for rows ingested on one of some ordered days, or at an unknown time.
+
+    Consecutive days form one range of the column itself, so a scan skips the
+    row groups of other days.
+    """
+    at, day = F.col("ingested_at"), dt.timedelta(days=1)
+    found = at.isNull()
+    starts = [d for d in days if d - day not in days]
+    ends = [d + day for d in days if d + day not in days]
+    for start, end in zip(starts, ends):
+        found |= (at >= F.lit(str(start)).cast("timestamp_ntz")) & (at < F.lit(str(end)).cast("timestamp_ntz"))
+    return found
 
 
 def clean_table(spark: SparkSession, root: str) -> DataFrame:

@@ -54,3 +54,21 @@ def test_restart_resumes_without_loss_or_repeats(spark):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     quarantine = spark.read.parquet(os.path.join(root, "quarantine"))
     assert [r.failed_rule for r in quarantine.collect()] == ["price"]
+
+
+def test_files_that_land_days_late_lose_no_rows(spark):
+    base = tempfile.mkdtemp(prefix="eventlens-stream-test-")
+    landing, root = os.path.join(base, "landing"), os.path.join(base, "out")
+    os.makedirs(landing)
+    days = [made_up_rows(day, range(1, 4)) for day in (10, 11, 12, 4)]
+    unknown = list(days[0][0])
+    unknown[-1] = None  # ingested at an unknown time
+    # The last file repeats rows of the newest day and of its own day.
+    files = days + [[days[2][0], days[3][1], tuple(unknown), tuple(unknown)], [tuple(unknown)] + made_up_rows(3, range(1, 2))]
+    for k, rows in enumerate(files):
+        land(spark, landing, f"f{k}.parquet", rows, 1_700_000_000 + 100 * k)
+    jobs.run_clean_append(spark, landing, root, max_files_per_trigger=1, state_partitions=2)
+    expected = spark.createDataFrame([r for rows in files for r in rows], jobs.EVENT_SCHEMA).distinct()
+    got = jobs.clean_table(spark, root)
+    assert got.count() == expected.count() == 14
+    assert got.exceptAll(expected).count() == 0
