@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,6 @@ BLOCK = 16
 
 #: Items in one index; larger benchmarks are searched index by index.
 INDEX_ITEMS = 2000
-MAX_ITEMS = 50_000
 
 #: Share of an item's highest possible score that a passage must reach.
 RETRIEVE = 0.6
@@ -77,6 +78,17 @@ class BenchmarkIndex:
             width = min(SHINGLE, max(len(question), 1))
             self.parts.append((width, np.unique(_rolled(question, width)), np.unique(answer)))
 
+    def __getstate__(self) -> dict:
+        """Few terms are in any one item, so only the impacts above zero are stored."""
+        at = np.flatnonzero(self.impact)
+        return self.__dict__ | {"impact": (self.impact.shape, at, self.impact.ravel()[at])}
+
+    def __setstate__(self, state: dict) -> None:
+        shape, at, values = state["impact"]
+        impact = np.zeros(shape, dtype=np.float32)
+        impact.ravel()[at] = values
+        self.__dict__.update(state, impact=impact)
+
     def search(self, texts: pa.Array) -> list[list[dict]]:
         """The items that each text holds, with their scores and overlaps."""
         out: list[list[dict]] = [[] for _ in range(len(texts))]
@@ -126,38 +138,47 @@ class BenchmarkIndex:
         return list(found.values())
 
 
-def build_indexes(benchmark: DataFrame) -> list[BenchmarkIndex]:
-    """Index a benchmark (``item_id``, ``text``) in parts of about INDEX_ITEMS items.
+def build_indexes(benchmark: DataFrame) -> list[Broadcast]:
+    """Index a benchmark (``item_id``, ``text``) in parts of INDEX_ITEMS items, however many there are.
 
-    Rows with a null and items without words are skipped.
+    Only one part is in memory at a time; each is handed to Spark before the
+    next is read.  Rows with a null and items without words are skipped.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).dropna()
-    n = items.count()
-    if n > MAX_ITEMS:
-        raise ValueError(f"{n} benchmark items exceed {MAX_ITEMS}; search them in several runs")
-    rows = sorted((r["item_id"], r["text"]) for r in items.collect())
-    return [BenchmarkIndex(rows[k:k + INDEX_ITEMS]) for k in range(0, len(rows), INDEX_ITEMS)]
+    items = items.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    rows = (tuple(r) for r in items.orderBy("item_id", "text").toLocalIterator())
+    context, indexes = benchmark.sparkSession.sparkContext, []
+    while part := list(islice(rows, INDEX_ITEMS)):
+        indexes.append(context.broadcast(BenchmarkIndex(part)))
+    return indexes
+
+
+def _load(shared: Broadcast) -> BenchmarkIndex:
+    """Read an index anew: ``value`` would keep every index in memory once it was used."""
+    path = getattr(shared, "_path", None)
+    return shared.load_from_path(path) if path else shared.value
 
 
-def benchmark_matches(docs: DataFrame, indexes: list[BenchmarkIndex]) -> Column:
+def benchmark_matches(docs: DataFrame, indexes: list[Broadcast]) -> Column:
     """The benchmark items in each document's whole text, as an array of
     ``{item_id, score, question, answer}``; empty for null and clean texts.
 
     Every text is cut into overlapping passages of twice the longest item.  A
     passage is scored against an item only if the highest impacts of its terms
     in the item's block could reach the threshold, so none above it is missed.
+    Each batch of texts is searched with one index after another.
     """
-    context = docs.sparkSession.sparkContext
     kind = "array<struct<item_id:bigint, score:double, question:double, answer:double>>"
 
-    def searching(index: BenchmarkIndex) -> Column:
-        shared = context.broadcast(index)
-
-        @F.arrow_udf(kind)
-        def search(texts: pa.Array) -> pa.Array:
-            return pa.array(shared.value.search(texts), pa.list_(pa.struct(
-                [("item_id", pa.int64()), ("score", pa.float64()), ("question", pa.float64()), ("answer", pa.float64())])))
-
-        return search(F.col("text").cast("string"))
-
-    return F.concat(F.array().cast(kind), *[searching(index) for index in indexes])
+    @F.arrow_udf(kind)
+    def search(texts: pa.Array) -> pa.Array:
+        found: list[list[dict]] = [[] for _ in range(len(texts))]
+        for shared in indexes:
+            index = shared.value if len(indexes) == 1 else _load(shared)
+            for own, more in zip(found, index.search(texts)):
+                own += more
+            del index  # before the next one is read
+        return pa.array(found, pa.list_(pa.struct(
+            [("item_id", pa.int64()), ("score", pa.float64()), ("question", pa.float64()), ("answer", pa.float64())])))
+
+    return search(F.col("text").cast("string"))
