@@ -18,7 +18,10 @@ from eventlens.session import materialize
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in one of the corpus's languages; those without a letter go."""
-    found = language_id.identify_languages(docs, language_id.fit_language_model(docs))
+    model = language_id.fit_language_model(docs)
+    if not model.languages:  # nothing is labelled, so no language can be told from another
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    found = language_id.identify_languages(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
 
 
