@@ -12,7 +12,12 @@ from ..session import materialize
 
 #: Share of its mass that a host passes on to the hosts it links to.
 DAMPING = 0.85
-PASSES = 8
+
+#: Trust has settled when less than this many pages' worth is still moving.
+MOVING_PAGES = 0.01
+
+#: Passes between two stored tables of masses.
+PASSES = 4
 
 #: A host is blocked when distrust exceeds this share of all mass on it.
 BLOCKED_SHARE = 0.5
@@ -54,31 +59,35 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.union(ties).groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
-def spread_trust(hosts: DataFrame, links: DataFrame) -> DataFrame:
+def spread_trust(hosts: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
     """Personalised PageRank of trust along links, and of distrust against them.
 
     ``hosts`` has ``host`` and the restart masses ``trusted`` and ``blocked``.
-    A host without a link to follow keeps its mass.  Returns ``host``,
-    ``trust`` and ``distrust``.
+    Of the mass that reaches a host, 1 - DAMPING stays there and the rest moves
+    on, until no more than ``tolerance`` moves in all.  A host without a link
+    to follow keeps its mass.  Returns ``host``, ``trust`` and ``distrust``.
     """
     both = F.array(F.struct(F.lit("trust").alias("kind"), F.col("a").alias("host"), F.col("b").alias("next")),
                    F.struct(F.lit("distrust").alias("kind"), F.col("b").alias("host"), F.col("a").alias("next")))
     steps = links.select(F.explode(both).alias("_"), "n").select("_.*", "n")
     sums = steps.groupBy("kind", "host").agg(F.sum("n").alias("whole"))
-    steps = steps.join(sums, ["kind", "host"]).select("kind", "host", "next", (F.col("n") / F.col("whole")).alias("share"))
-    steps = materialize(steps)
+    steps = steps.join(sums, ["kind", "host"]).select(
+        "kind", "host", "next", (F.col("n") / F.col("whole") * DAMPING).alias("share"), F.lit(False).alias("stays"))
+    steps = materialize(steps.union(sums.select("kind", "host", "host", F.lit(1 - DAMPING), F.lit(True))))
     start = hosts.select("host", F.explode(F.create_map(F.lit("trust"), F.col("trusted"), F.lit("distrust"), F.col("blocked")))
                          .alias("kind", "mass"))
-    start = materialize(start.where("mass > 0").select("kind", "host", "mass"))
-    mass = start
-    for k in range(PASSES):
-        moved = mass.join(steps, ["kind", "host"], "left").select(
-            "kind", F.coalesce("next", "host").alias("host"), (F.col("mass") * F.coalesce("share", F.lit(1.0)) * DAMPING).alias("mass"))
-        mass = moved.union(start.withColumn("mass", F.col("mass") * (1 - DAMPING)))
-        mass = mass.groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
-        if k % 4 == 3:
-            mass = materialize(mass)
-    of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("mass"))), F.lit(0.0)).alias(kind)
+    mass = start.where("mass > 0").select("kind", "host", F.col("mass").alias("moving"), F.lit(0.0).alias("settled"))
+    stays, part = F.coalesce("stays", F.lit(True)), F.col("moving") * F.coalesce("share", F.lit(1.0))
+    moving = None
+    while moving is None or moving > tolerance:
+        for _ in range(PASSES):
+            mass = mass.join(steps, ["kind", "host"], "left").select(
+                "kind", F.coalesce("next", "host").alias("host"), F.when(stays, 0.0).otherwise(part).alias("moving"),
+                F.when(stays, F.col("settled") + part).otherwise(0.0).alias("settled"))
+            mass = mass.groupBy("kind", "host").agg(F.sum("moving").alias("moving"), F.sum("settled").alias("settled"))
+        mass = materialize(mass)
+        moving = mass.agg(F.coalesce(F.sum("moving"), F.lit(0.0))).first()[0]
+    of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("moving") + F.col("settled"))), F.lit(0.0)).alias(kind)
     return mass.groupBy("host").agg(of("trust"), of("distrust"))
 
 
@@ -104,7 +113,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataF
     hosts = materialize(found.where("host != ''").groupBy("host").agg(
         part(verdict == "allow").alias("trusted"), part(verdict == "block").alias("blocked"),
         part(verdict.isNull()).alias("open")))
-    scores = hosts.join(spread_trust(hosts, materialize(host_links(pages))), "host", "left").fillna(0.0, ["trust", "distrust"])
+    spread = spread_trust(hosts, materialize(host_links(pages)), MOVING_PAGES / whole)
+    scores = hosts.join(spread, "host", "left").fillna(0.0, ["trust", "distrust"])
     bad = F.col("distrust") > BLOCKED_SHARE * (F.col("trust") + F.col("distrust") + F.col("open"))
     scores = materialize(scores.select("host", "trust", "distrust", bad.alias("bad")))
     return found.join(scores, "host", "left").select(
