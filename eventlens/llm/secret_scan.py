@@ -48,6 +48,19 @@ def added_bytes(candidate: str, context: str) -> int:
     return len(tool.compress(candidate.encode("utf-8", "replace"))) - len(tool.compress(b""))
 
 
+def surroundings(text: str, start: int, end: int) -> str:
+    """The text around a candidate, with blanks where the candidate or the value in it stands again.
+
+    A secret that is used twice is no less a secret.
+    """
+    found = text[start:end]
+    value = found.rstrip("=").rpartition("=")[2]
+    before, after = text[max(0, start - AROUND - len(found)):start], text[end:end + AROUND + len(found)]
+    for copy in (found, value) if len(value) >= 16 else (found,):
+        before, after = before.replace(copy, " " * len(copy)), after.replace(copy, " " * len(copy))
+    return before[-AROUND:] + after[:AROUND]
+
+
 def find_spans(text: str) -> list[tuple[str, int, int]]:
     """Secrets of a text as (kind, start, end) in characters, by start and then kind.
 
@@ -65,7 +78,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         start, end = m.span()
         if (_SENSITIVE.search(text, max(0, start - BEFORE), start) and re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
                 and all(b <= start or a >= end for a, _, b in known)
-                and added_bytes(m[0], text[max(0, start - AROUND):start] + text[end:end + AROUND]) >= NOVEL * len(m[0])):
+                and added_bytes(m[0], surroundings(text, start, end)) >= NOVEL * len(m[0])):
             found.append((start, 3, end))
     return [(("assign", "access", "hex", "novel")[kind], start, end) for start, kind, end in sorted(found)]
 
