@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -20,7 +22,7 @@ _SENSITIVE = re.compile(r"key|auth|bearer|credential|passw|pwd|secret|token|priv
 #: Characters before a candidate searched for such a word, and around it that prime the compressor.
 BEFORE, AROUND = 40, 2000
 
-#: Bytes that a candidate must add per character after priming.
+#: Share of a random string's bytes that a candidate must add after priming.
 NOVEL = 0.7
 
 #: Common parts of identifiers in code and configuration.
@@ -48,6 +50,14 @@ def added_bytes(candidate: str, context: str) -> int:
     return len(tool.compress(candidate.encode("utf-8", "replace"))) - len(tool.compress(b""))
 
 
+@lru_cache(maxsize=1 << 14)
+def random_bytes(length: int, letters: int) -> int:
+    """Compressed bytes of a random string over so many different characters, one a character at most."""
+    text = bytes(random.Random(length).choices(range(letters), k=length))
+    tool = zstandard.ZstdCompressor(level=3, write_content_size=False)
+    return min(length, len(tool.compress(text)) - len(tool.compress(b"")))
+
+
 def surroundings(text: str, start: int, end: int) -> str:
     """The text around a candidate, with blanks where the candidate or the value in it stands again.
 
@@ -78,7 +88,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         start, end = m.span()
         if (_SENSITIVE.search(text, max(0, start - BEFORE), start) and re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
                 and all(b <= start or a >= end for a, _, b in known)
-                and added_bytes(m[0], surroundings(text, start, end)) >= NOVEL * len(m[0])):
+                and added_bytes(m[0], surroundings(text, start, end)) >= NOVEL * random_bytes(len(m[0]), len(set(m[0])))):
             found.append((start, 3, end))
     return [(("assign", "access", "hex", "novel")[kind], start, end) for start, kind, end in sorted(found)]
 
