@@ -25,6 +25,15 @@ def _copies(rate: Column, key: Column, seed: Column | int) -> Column:
     return F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)
 
 
+def draw_key(docs: DataFrame) -> Column:
+    """``doc_id``, or where it is null a hash of the other columns, so that documents without an id are drawn one by one.
+
+    Rows that are equal in all columns share a draw.
+    """
+    rest = F.xxhash64(F.to_json(F.struct(*[docs[c] for c in docs.columns if c != "doc_id"])))
+    return F.coalesce(docs["doc_id"], rest.cast("string") if dict(docs.dtypes)["doc_id"] == "string" else rest)
+
+
 def cycling_weights(sources: DataFrame, cycle: int = 3) -> DataFrame:
     """Weights 1, 2, ... ``cycle``, 1, ... for distinct sources by code point, null last.
 
@@ -43,8 +52,8 @@ def cycling_weights(sources: DataFrame, cycle: int = 3) -> DataFrame:
 def mixing_plan(sized: DataFrame, weights: DataFrame | None = None, most: int = MOST_COPIES) -> DataFrame:
     """How often each source is taken: ``source``, ``source_size``, ``target``, ``rate`` and ``seed``.
 
-    ``sized`` has ``doc_id``, ``source`` and ``size``; it is read twice, so
-    store it first if it is costly.  ``weights`` has ``source`` and ``weight``
+    ``sized`` has ``doc_id`` (see :func:`draw_key` for nulls), ``source`` and
+    ``size``; it is read twice, so store it first if it is costly.  ``weights`` has ``source`` and ``weight``
     (cycling weights by default).  The targets share the size of the whole
     table by weight; a target stops at ``most`` times its source's size and the
     excess goes to the others by weight, until none is above.  Null is a source
@@ -97,7 +106,7 @@ def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 def mix(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """The documents that the mix takes, repeated as often as it takes them."""
-    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    taken = with_copies(docs.select("doc_id", "source", F.struct(*[docs[c] for c in docs.columns]).alias("_row")),
+    sized = materialize(docs.select(draw_key(docs).alias("doc_id"), "source", word_count(F.col("text")).alias("size")))
+    taken = with_copies(docs.select(draw_key(docs).alias("doc_id"), "source", F.struct(*[docs[c] for c in docs.columns]).alias("_row")),
                         mixing_plan(sized, weights))
     return taken.where("copies > 0").select("_row", F.explode(F.expr("sequence(1, copies)"))).select("_row.*")

@@ -87,9 +87,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes."""
     docs = _table(spark, folder, "documents")
-    sized = materialize(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
+    sized = materialize(docs.select(mixing.draw_key(docs).alias("doc_id"), F.col("doc_id").alias("given_id"), "source",
+                                    mixing.word_count(F.col("text")).alias("size")))
     taken = mixing.with_copies(sized, mixing.mixing_plan(sized))
-    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return taken.select(F.col("given_id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
