@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize, work_folder
-from . import decontamination, embedding_dedup, language_id, minhash_dedup, mixing, secret_scan, sharding, toxicity, url_filter, warc
+from . import (conversation_trie, decontamination, embedding_dedup, language_id, minhash_dedup, mixing, quality_rules, secret_scan,
+               sharding, token_alignment, toxicity, url_filter, warc)
+from .digests import id_list_digests
 
 #: Host, path and verdict of the crawl's URL rules.
 URL_RULES = (
@@ -100,3 +105,38 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity_model(docs.where(~held_out), labels.where(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document, and whether it passes rules that spare good documents of its language."""
+    docs = _table(spark, folder, "documents").select("doc_id", "lang", "text")
+    measured = materialize(quality_rules.measure_texts(docs).drop("text"))
+    cutoffs = materialize(quality_rules.fit_cutoffs(measured, _table(spark, folder, "labels"), "lang"))
+    return quality_rules.apply_cutoffs(measured, cutoffs, "lang").drop("lang", "n_lines")
+
+
+def token_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how common their links are in all documents.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default the one
+    that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    piece_model = os.path.join(tokenizers, "piece_bpe_32k.model")
+    docs = _table(spark, folder, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    aligned = token_alignment.align_texts(docs, os.path.join(tokenizers, "byte_bpe_50k.tiktoken"), piece_model)
+    links = F.size("links").cast("long")
+    aligned = materialize(aligned.select(
+        "doc_id", "n_a", "n_b", links.alias("n_groups"), links.alias("n_links"), "links",
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")))
+    scored = token_alignment.link_scores(aligned, token_alignment.link_counts(aligned), piece_model)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def conversation_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every shared or single opening of the conversations, with a digest of the conversations that end there."""
+    paths = conversation_trie.conversation_paths(turns, conversations)
+    ends = conversation_trie.conversation_ends(paths).withColumnRenamed("conv_id", "member")
+    digests = id_list_digests(ends.withColumnRenamed("node", "conv_id"), ["conv_id", "depth"], "member", "ends_sha256")
+    return conversation_trie.prefix_trie(paths).join(digests, ["conv_id", "depth"], "left").fillna(
+        {"ends_sha256": hashlib.sha256(b"").hexdigest()})
