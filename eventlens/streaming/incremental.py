@@ -1,18 +1,15 @@
 """Daily incremental maintenance of the per-user activity feature table.
 
-Each run merges one ingestion day.  Exact copies of a row carry the same
-``ingested_at``, so they always arrive on the same day and removing repeats
-within the day is exact.  The day's clean rows are reduced to per-(user,
-30-minute chunk) summaries and merged into the stored chunk state; each
-touched user's sessions and features are then derived from their chunk
-summaries alone.  The daily cost follows the new rows and the touched
-users' chunks, not the length of their history.
-
-Both the chunk state and the feature table are merge-on-read tables (one
-partition per merged day, newest row per key wins).  A day counts as merged
-once its feature partition is complete, so a rerun of a merged day is a
-no-op; a day's merge reads only state from earlier days, so redoing an
-interrupted day never counts its rows twice.
+Each run merges the rows of one ingestion day that were not merged before.  They
+are reduced to per-(user, 30-minute chunk) summaries and merged into the stored
+ones; the sessions and features of the users they belong to are then derived
+from those users' summaries alone.  Both tables are kept in hash buckets (see
+:mod:`eventlens.streaming.state`), of which a merge rewrites only those it
+touches.
+
+A finished merge records how many rows of its day had landed.  Running a merged
+day again is a no-op until more rows of that day land; then only these are
+merged.  An interrupted merge can be redone without counting rows twice.
 """
 
 from __future__ import annotations
@@ -20,17 +17,20 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ..functions.columns import epoch_micros, exact_amount, nan_to_null
-from ..operators.cleaning import clean_events
 from ..session import shuffle_partitions
+from . import state as st
+from .jobs import CHUNKS_PER_MONTH, clean_stream, ingested_on
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
+#: Days of a backlog that are merged together.
+DAYS_PER_MERGE = 14
+
 FEATURE_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("total_events", T.LongType()),
     T.StructField("total_sessions", T.LongType()), T.StructField("events_per_session", T.DoubleType()),
@@ -46,38 +46,17 @@ CHUNK_SCHEMA = T.StructType([
 CHUNK_KEYS = ["user_id", "_chunk"]
 
 
-def merged_days(spark: SparkSession, root: str) -> set[dt.date]:
-    """Days already merged into the table at ``root`` (one small row per day)."""
-    rows = _log(spark, os.path.join(root, "features"), FEATURE_SCHEMA).select("day").distinct().collect()
-    return {r["day"] for r in rows}
-
-
-def _log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType(schema.fields + [T.StructField("day", T.DateType())])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], full)
+def merged_days(spark: SparkSession, root: str) -> dict[dt.date, int]:
+    """Days merged into the table at ``root``, each with the number of its rows that had landed (one small row per merge)."""
+    rows = st.commits(spark, root).groupBy("day").agg(F.max("landed").alias("landed")).collect()
+    return {r["day"]: r["landed"] for r in rows}
 
 
-def _newest(log_rows: DataFrame, keys: list[str]) -> DataFrame:
-    newest = Window.partitionBy(*keys).orderBy(F.desc("day"))
-    return log_rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n", "day")
-
-
-def day_chunks(raw: DataFrame, day: dt.date) -> DataFrame:
-    """Chunk summaries of the clean, de-duplicated rows ingested on ``day``."""
-    start = dt.datetime.combine(day, dt.time())
-    # A range on the column itself, so the scan skips row groups of other days.
-    in_day = (F.col("ingested_at") >= F.lit(start).cast("timestamp_ntz")) & \
-        (F.col("ingested_at") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
-    rows = raw.where(in_day).withColumnRenamed("event_time", "timestamp")
-    clean = clean_events(rows)
-    micros = epoch_micros("timestamp")
+def chunk_summaries(rows: DataFrame) -> DataFrame:
+    """Summaries per user and chunk of the clean ones among distinct rows."""
+    micros = epoch_micros("event_time")
     amount = exact_amount("price")
-    return clean.groupBy("user_id", F.floor(micros / F.lit(SESSION_GAP_MICROS)).alias("_chunk")).agg(
+    return clean_stream(rows).groupBy("user_id", F.floor(micros / F.lit(SESSION_GAP_MICROS)).alias("_chunk")).agg(
         F.min(micros).alias("_first"), F.max(micros).alias("_last"), F.count("event_type").alias("_typed"),
         F.count(amount).alias("_priced"), F.try_sum(amount).alias("_spent"),
         F.max(nan_to_null("price")).alias("_max_price"))
@@ -109,43 +88,60 @@ def features_from_chunks(chunks: DataFrame) -> DataFrame:
         "max_spending")
 
 
-def merge_day(spark: SparkSession, raw: DataFrame, root: str, day: dt.date,
-              already: set[dt.date] | None = None) -> bool:
-    """Merge the rows ingested on ``day``; returns False when the day was
-    already merged.  ``already`` saves re-reading the merged-day log."""
-    if day in (already if already is not None else merged_days(spark, root)):
+def _rows_per_day(raw: DataFrame) -> dict[dt.date, int]:
+    """How many rows were ingested on each day, in order (one small row per day)."""
+    days = raw.groupBy(F.to_date("ingested_at").alias("day")).agg(F.count(F.lit(1)).alias("n")).where("day IS NOT NULL")
+    return {r["day"]: r["n"] for r in days.orderBy("day").collect()}
+
+
+def merge_day(spark: SparkSession, raw: DataFrame, root: str, day: dt.date) -> bool:
+    """Merge the rows ingested on ``day`` that earlier runs have not merged; returns False when there are none."""
+    landed = raw.where(_ingested_on([day])).count()
+    if merged_days(spark, root).get(day, 0) >= landed:
         return False
-    day_text = day.isoformat()
-    chunk_log = os.path.join(root, "chunks")
-    delta = day_chunks(raw, day)
-    earlier = _log(spark, chunk_log, CHUNK_SCHEMA).where(F.col("day") < F.lit(day))
-    stored = _newest(earlier, CHUNK_KEYS)
-    touched_chunks = stored.join(delta.select(*CHUNK_KEYS), CHUNK_KEYS, "left_semi")
-    merged = combine_chunks(touched_chunks.unionByName(delta))
-    merged.write.mode("overwrite").parquet(os.path.join(chunk_log, f"day={day_text}"))
-    today = spark.read.schema(CHUNK_SCHEMA).parquet(os.path.join(chunk_log, f"day={day_text}"))
-    users = today.select("user_id").distinct()
-    history = _newest(earlier.join(users, "user_id", "left_semi").unionByName(today.withColumn("day", F.lit(day))),
-                      CHUNK_KEYS)
-    features_from_chunks(history).write.mode("overwrite").parquet(os.path.join(root, "features", f"day={day_text}"))
+    _merge(spark, raw, root, {day: landed})
     return True
 
 
+def _ingested_on(days: list[dt.date]) -> Column:
+    return F.col("ingested_at").isNotNull() & ingested_on(days)
+
+
+def _merge(spark: SparkSession, raw: DataFrame, root: str, landed: dict[dt.date, int]) -> None:
+    """Merge what is new on some ordered days; ``landed`` has the number of rows of each."""
+    last, buckets = st.last_commit(spark, root)
+    version = last + 1
+    new = st.unseen_rows(raw.where(_ingested_on(list(landed))), root, version)
+    month = F.floor(F.col("_chunk") / CHUNKS_PER_MONTH)
+    st.merge_state(os.path.join(root, "chunks"), CHUNK_SCHEMA, chunk_summaries(new), st.key_bucket(buckets, "user_id", month=month),
+                   lambda stored, more: combine_chunks(stored.unionByName(more)), version)
+    users = clean_stream(new).select("user_id").distinct()
+    chunks = st.read_state(spark, os.path.join(root, "chunks"), CHUNK_SCHEMA, version + 1)
+    st.merge_state(os.path.join(root, "features"), FEATURE_SCHEMA, features_from_chunks(chunks.join(users, "user_id", "left_semi")),
+                   st.key_bucket(buckets, "user_id"), lambda stored, more: stored.join(more, "user_id", "left_anti").unionByName(more), version)
+    new.unpersist()
+    st.commit(spark, root, version, buckets, landed)
+
+
 def current_features(spark: SparkSession, root: str) -> DataFrame:
-    """The table as of the last merged day: newest row per user."""
-    return _newest(_log(spark, os.path.join(root, "features"), FEATURE_SCHEMA), ["user_id"])
+    """The table as of the last finished merge: one row per user."""
+    return st.read_state(spark, os.path.join(root, "features"), FEATURE_SCHEMA, st.last_commit(spark, root)[0] + 1)
 
 
 def ingestion_days(raw: DataFrame) -> list[dt.date]:
-    """The ingestion days present, in order (one small row per day)."""
-    return [r["d"] for r in raw.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()]
+    """The ingestion days present, in order."""
+    return list(_rows_per_day(raw))
 
 
 def run_all_days(spark: SparkSession, raw: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
-    """Merge every ingestion day in order and return the current table.
-    ``partitions`` sizes the shuffles of the daily merges (one day of rows)."""
-    already = merged_days(spark, root)
+    """Merge what is new on every ingestion day, in order, and return the current table.
+
+    A backlog is merged :data:`DAYS_PER_MERGE` days at a time.  ``partitions``
+    sizes the shuffles of the merges (some days of rows).
+    """
+    merged = merged_days(spark, root)
+    due = [(day, landed) for day, landed in _rows_per_day(raw).items() if merged.get(day, 0) < landed]
     with shuffle_partitions(spark, partitions):
-        for day in ingestion_days(raw):
-            merge_day(spark, raw, root, day, already)
+        for k in range(0, len(due), DAYS_PER_MERGE):
+            _merge(spark, raw, root, dict(due[k:k + DAYS_PER_MERGE]))
     return current_features(spark, root)

@@ -1,34 +1,30 @@
 """Structured Streaming jobs over an arriving event log.
 
-Events arrive as Parquet files in a landing folder, in ingestion order.
-Every job:
-
-* drops re-sent copies with a watermarked ``dropDuplicates`` on all
-  columns, keyed by the arrival time, so the dedupe state holds only the
-  rows of the last ``dedupe_delay``;
-* keeps its running state in Spark's state store (update mode), so a
-  restart resumes from the checkpoint without losing or re-counting rows;
-* writes each micro-batch with ``foreachBatch`` into a table partitioned by
-  batch id, overwriting only that batch's partition, so replaying a batch
-  after a failure is idempotent;
-* exposes the current result as the newest row per key over those
-  partitions (a merge-on-read table; :func:`compact` rewrites it).
+Events arrive as Parquet files in a landing folder, in any order.  Every job:
+
+* counts re-sent copies once and keeps rows however late they land, because a
+  batch is compared with all earlier rows of its own ingestion days;
+* keeps what it has counted in state tables that are merged bucket by bucket
+  (see :mod:`eventlens.streaming.state`);
+* gives each micro-batch its own version, so replaying a batch after a failure
+  changes nothing, and a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ..functions.columns import MICROS_PER_HOUR, epoch_micros, finite, nan_to_null, truncate_ntz
 from ..operators import anomaly as an
 from ..operators.funnel import DEFAULT_STEPS
 from ..session import shuffle_partitions
+from . import state as st
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("event_time", T.TimestampNTZType()), T.StructField("event_type", T.StringType()),
@@ -50,20 +46,6 @@ def landed_rows(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
-def event_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
-                 dedupe_delay: str = "1 day") -> DataFrame:
-    """The arriving events with exact copies removed.
-
-    Copies are equal in every column, ``ingested_at`` included, so the
-    dedupe key carries the arrival time and its state expires with the
-    watermark.  Rows that land more than ``dedupe_delay`` behind the newest
-    are not counted; :func:`run_clean_append` keeps them.
-    """
-    stream = landed_rows(spark, landing, max_files_per_trigger)
-    arrival = stream.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-    return arrival.withWatermark("_arrival", dedupe_delay).dropDuplicates(EVENT_COLUMNS + ["_arrival"])
-
-
 def failed_rule(df: DataFrame) -> Column:
     """Name of the first cleaning rule a row fails, or null when it passes."""
     p = F.col("price")
@@ -85,36 +67,40 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 def read_log(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """All batch partitions of a table written by :func:`write_batch`; no
     rows before the first batch."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(table)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], full)
-
-
-def latest_per_key(log_rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Newest row per key (highest batch id)."""
-    newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return log_rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n", "batch_id")
-
-
-def compact(spark: SparkSession, table: str, schema: T.StructType, keys: list[str], target: str) -> None:
-    """Rewrite the newest row per key into ``target`` as one plain table."""
-    latest_per_key(read_log(spark, table, schema), keys).write.mode("overwrite").parquet(target)
+    return st.read_or_empty(spark, table, T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
 
 
 def _run(query_builder, checkpoint: str, spark: SparkSession | None = None,
          state_partitions: int | None = None) -> None:
     """Process everything available, then stop.  ``state_partitions`` sets
-    the number of state-store partitions of a new stream (a restarted stream
-    keeps the number recorded in its checkpoint)."""
+    the number of shuffle partitions of a batch."""
     with shuffle_partitions(spark, state_partitions if spark is not None else None):
         query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
+def _run_state(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None, state_partitions: int | None,
+               update: Callable[[DataFrame, int, int], None]) -> None:
+    """Call ``update(new rows, version, buckets)`` for every micro-batch, then commit it."""
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        buckets = st.last_commit(batch.sparkSession, root)[1]
+        new = st.unseen_rows(batch, root, batch_id)
+        update(new, batch_id, buckets)
+        new.unpersist()
+        st.commit(batch.sparkSession, root, batch_id, buckets)
+
+    _run(landed_rows(spark, landing, max_files_per_trigger).writeStream.foreachBatch(per_batch), f"{root}/_checkpoint",
+         spark, state_partitions)
+
+
+def _current(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    return st.read_state(spark, f"{root}/{name}", schema, st.last_commit(spark, root)[0] + 1)
+
+
+def _month(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
 # Clean append ----------------------------------------------------------------
 
 def run_clean_append(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None,
@@ -178,19 +164,19 @@ HOURLY_SCHEMA = T.StructType([T.StructField("hour_start", T.TimestampNTZType()),
 def run_hourly_counts(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None,
         state_partitions: int | None = None) -> None:
     """Distinct events per hour and event type, updated as rows arrive."""
-    events = event_stream(spark, landing, max_files_per_trigger)
-    counts = (events.where(F.col("event_time").isNotNull() & F.col("event_type").isNotNull())
-                    .groupBy(truncate_ntz("event_time", MICROS_PER_HOUR).alias("hour_start"), "event_type")
-                    .agg(F.count(F.lit(1)).alias("events")))
+    def update(new: DataFrame, version: int, buckets: int) -> None:
+        counts = (new.where(F.col("event_time").isNotNull() & F.col("event_type").isNotNull())
+                     .groupBy(truncate_ntz("event_time", MICROS_PER_HOUR).alias("hour_start"), "event_type")
+                     .agg(F.count(F.lit(1)).alias("events")))
+        st.merge_state(f"{root}/hourly", HOURLY_SCHEMA, counts, st.key_bucket(1, "hour_start", month=_month(F.col("hour_start"))),
+                       lambda stored, more: stored.unionByName(more).groupBy("hour_start", "event_type").agg(F.sum("events").alias("events")),
+                       version)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/hourly", batch_id)
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoint", spark, state_partitions)
+    _run_state(spark, landing, root, max_files_per_trigger, state_partitions, update)
 
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    return latest_per_key(read_log(spark, f"{root}/hourly", HOURLY_SCHEMA), ["hour_start", "event_type"])
+    return _current(spark, root, "hourly", HOURLY_SCHEMA)
 
 
 # Sessions --------------------------------------------------------------------
@@ -198,10 +184,9 @@ def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 CHUNK_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("_chunk", T.LongType()),
                              T.StructField("_first", T.LongType()), T.StructField("_last", T.LongType()),
                              T.StructField("_rows", T.LongType())])
-SESSION_SCHEMA = T.StructType([T.StructField("session_id", T.StringType()), T.StructField("user_id", T.LongType()),
-                               T.StructField("session_start", T.TimestampNTZType()),
-                               T.StructField("session_end", T.TimestampNTZType()),
-                               T.StructField("events", T.LongType())])
+
+#: Chunks of one bucket of time (30 days).
+CHUNKS_PER_MONTH = 1440
 
 
 def sessions_from_chunks(chunks: DataFrame) -> DataFrame:
@@ -224,69 +209,58 @@ def sessions_from_chunks(chunks: DataFrame) -> DataFrame:
 
 def run_sessions(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None,
         state_partitions: int | None = None) -> None:
-    """Keep per-user sessions current: the state is one row per (user,
-    30-minute chunk); each batch re-derives the sessions of the users it
-    touched from their chunks, so late rows can extend or join sessions."""
-    events = clean_stream(event_stream(spark, landing, max_files_per_trigger))
-    micros = epoch_micros("event_time")
-    chunks = (events.groupBy("user_id", F.floor(micros / F.lit(SESSION_GAP_MICROS)).alias("_chunk"))
-                    .agg(F.min(micros).alias("_first"), F.max(micros).alias("_last"),
-                         F.count(F.lit(1)).alias("_rows")))
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/chunks", batch_id)
-        touched = batch.select("user_id").distinct()
-        current = latest_per_key(read_log(spark, f"{root}/chunks", CHUNK_SCHEMA).join(touched, "user_id", "left_semi"),
-                                 ["user_id", "_chunk"])
-        write_batch(sessions_from_chunks(current), f"{root}/sessions", batch_id)
+    """Keep sessions current: the state is one row per (user, 30-minute
+    chunk), so late rows can extend, split or join sessions.  A batch touches
+    the months and users of its own rows only."""
+    def update(new: DataFrame, version: int, buckets: int) -> None:
+        micros = epoch_micros("event_time")
+        chunks = (clean_stream(new).groupBy("user_id", F.floor(micros / F.lit(SESSION_GAP_MICROS)).alias("_chunk"))
+                  .agg(F.min(micros).alias("_first"), F.max(micros).alias("_last"), F.count(F.lit(1)).alias("_rows")))
+        month = F.floor(F.col("_chunk") / CHUNKS_PER_MONTH)
+        st.merge_state(f"{root}/chunks", CHUNK_SCHEMA, chunks, st.key_bucket(buckets, "user_id", month=month),
+                       lambda stored, more: stored.unionByName(more).groupBy("user_id", "_chunk").agg(
+                           F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_rows").alias("_rows")), version)
 
-    _run(chunks.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoint", spark, state_partitions)
+    _run_state(spark, landing, root, max_files_per_trigger, state_partitions, update)
 
 
 def session_table(spark: SparkSession, root: str) -> DataFrame:
-    """Sessions of each user from the newest batch that touched the user."""
-    log_rows = read_log(spark, f"{root}/sessions", SESSION_SCHEMA)
-    newest = log_rows.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return log_rows.join(newest, ["user_id", "batch_id"]).select(*[f.name for f in SESSION_SCHEMA.fields])
+    """One row per session, derived from the chunks of all finished batches."""
+    return sessions_from_chunks(_current(spark, root, "chunks", CHUNK_SCHEMA))
 
 
 # Daily funnel ----------------------------------------------------------------
 
 FLAG_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("user_id", T.LongType())] +
                            [T.StructField(f"_s{i}", T.IntegerType()) for i in range(len(DEFAULT_STEPS))])
-DAILY_FUNNEL_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("step", T.StringType()),
-                                    T.StructField("step_number", T.IntegerType()),
-                                    T.StructField("users", T.LongType())])
 
 
 def run_daily_funnel(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None,
         state_partitions: int | None = None) -> None:
-    """Per-day funnel kept current: the state is one row of step flags per
-    (date, user); each batch recounts the dates it touched."""
-    events = clean_stream(event_stream(spark, landing, max_files_per_trigger))
-    t = F.col("event_type")
-    flags = events.groupBy(F.to_date("event_time").alias("date"), "user_id").agg(
-        *[F.max(F.when(t == F.lit(s), 1).otherwise(0)).alias(f"_s{i}") for i, s in enumerate(DEFAULT_STEPS)])
+    """Keep a per-day funnel current: the state is one row of step flags per
+    (date, user)."""
+    names = [f"_s{i}" for i in range(len(DEFAULT_STEPS))]
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/flags", batch_id)
-        dates = batch.select("date").distinct()
-        current = latest_per_key(read_log(spark, f"{root}/flags", FLAG_SCHEMA).join(dates, "date", "left_semi"),
-                                 ["date", "user_id"])
-        reached = [F.lit(True)]
-        for i in range(len(DEFAULT_STEPS)):
-            reached.append(reached[-1] & (F.col(f"_s{i}") == 1))
-        counts = current.groupBy("date").agg(*[F.count_if(reached[i + 1]).alias(f"_u{i}")
-                                                for i in range(len(DEFAULT_STEPS))])
-        steps = F.array(*[F.struct(F.lit(s).alias("step"), F.lit(i + 1).alias("step_number"),
-                                   F.col(f"_u{i}").cast("long").alias("users")) for i, s in enumerate(DEFAULT_STEPS)])
-        write_batch(counts.select("date", F.inline(steps)), f"{root}/funnel", batch_id)
-
-    _run(flags.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoint", spark, state_partitions)
+    def update(new: DataFrame, version: int, buckets: int) -> None:
+        flags = clean_stream(new).groupBy(F.to_date("event_time").alias("date"), "user_id").agg(
+            *[F.max((F.col("event_type") == F.lit(step)).cast("int")).alias(name) for step, name in zip(DEFAULT_STEPS, names)])
+        st.merge_state(f"{root}/flags", FLAG_SCHEMA, flags, st.key_bucket(buckets, "user_id", month=_month(F.col("date"))),
+                       lambda stored, more: stored.unionByName(more).groupBy("date", "user_id").agg(*[F.max(n).alias(n) for n in names]),
+                       version)
+
+    _run_state(spark, landing, root, max_files_per_trigger, state_partitions, update)
 
 
 def daily_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return latest_per_key(read_log(spark, f"{root}/funnel", DAILY_FUNNEL_SCHEMA), ["date", "step_number"])
+    """Users per date and step, each step among those who reached the one before."""
+    reached = [F.lit(True)]
+    for i in range(len(DEFAULT_STEPS)):
+        reached.append(reached[-1] & (F.col(f"_s{i}") == 1))
+    counts = _current(spark, root, "flags", FLAG_SCHEMA).groupBy("date").agg(
+        *[F.count_if(reached[i + 1]).alias(f"_u{i}") for i in range(len(DEFAULT_STEPS))])
+    steps = F.array(*[F.struct(F.lit(s).alias("step"), F.lit(i + 1).alias("step_number"),
+                               F.col(f"_u{i}").cast("long").alias("users")) for i, s in enumerate(DEFAULT_STEPS)])
+    return counts.select("date", F.inline(steps))
 
 
 # Fraud flags -----------------------------------------------------------------
@@ -324,28 +298,31 @@ def fraud_from_state(state: DataFrame) -> DataFrame:
                 .orderBy(F.desc("risk_score"), "user_id"))
 
 
+def _joined_users(stored: DataFrame, more: DataFrame) -> DataFrame:
+    """Running totals of stored and new rows: at most two per user.  Squares are kept around each user's mean."""
+    both = stored.unionByName(more).groupBy("user_id").agg(
+        *[F.sum(c).alias(c) for c in ("_events", "_rows", "_night", "_pn")], F.min("_tmin").alias("_tmin"), F.max("_tmax").alias("_tmax"),
+        F.max("_max_price").alias("_max_price"), F.collect_list(F.when(F.col("_pn") > 0, F.struct("_pn", "_pmean", "_pvar"))).alias("_parts"))
+    total = lambda value: F.aggregate("_parts", F.lit(0.0), lambda x, p: x + p["_pn"] * value(p))
+    both = both.withColumn("_pmean", F.try_divide(total(lambda p: p["_pmean"]), F.col("_pn")))
+    return both.withColumn("_pvar", F.try_divide(total(
+        lambda p: p["_pvar"] + (p["_pmean"] - F.col("_pmean")) * (p["_pmean"] - F.col("_pmean"))), F.col("_pn")))
+
+
 def run_fraud_flags(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None,
         state_partitions: int | None = None) -> None:
-    """Per-user running totals for the fraud rules; each batch refreshes the
-    current flag list from all users' totals."""
-    events = clean_stream(event_stream(spark, landing, max_files_per_trigger))
-    t = F.col("event_type")
-    h = F.hour("event_time")
-    price = finite("price")
-    state = events.groupBy("user_id").agg(
-        F.count(t).alias("_events"), F.count(F.lit(1)).alias("_rows"), F.min(t).alias("_tmin"),
-        F.max(t).alias("_tmax"), F.count_if((h >= 0) & (h <= 5)).alias("_night"),
-        F.max(nan_to_null("price")).alias("_max_price"), F.count(price).alias("_pn"),
-        F.avg(price).alias("_pmean"), F.var_pop(price).alias("_pvar"))
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/user_state", batch_id)
-        current = latest_per_key(read_log(spark, f"{root}/user_state", USER_STATE_SCHEMA), ["user_id"])
-        fraud_from_state(current).write.mode("overwrite").parquet(f"{root}/flags_current")
+    """Keep per-user running totals for the fraud rules."""
+    def update(new: DataFrame, version: int, buckets: int) -> None:
+        t, h, price = F.col("event_type"), F.hour("event_time"), finite("price")
+        totals = clean_stream(new).groupBy("user_id").agg(
+            F.count(t).alias("_events"), F.count(F.lit(1)).alias("_rows"), F.min(t).alias("_tmin"),
+            F.max(t).alias("_tmax"), F.count_if((h >= 0) & (h <= 5)).alias("_night"),
+            F.max(nan_to_null("price")).alias("_max_price"), F.count(price).alias("_pn"),
+            F.avg(price).alias("_pmean"), F.var_pop(price).alias("_pvar"))
+        st.merge_state(f"{root}/users", USER_STATE_SCHEMA, totals, st.key_bucket(buckets, "user_id"), _joined_users, version)
 
-    _run(state.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoint", spark, state_partitions)
+    _run_state(spark, landing, root, max_files_per_trigger, state_partitions, update)
 
 
 def fraud_flags(spark: SparkSession, root: str) -> DataFrame:
-    current = latest_per_key(read_log(spark, f"{root}/user_state", USER_STATE_SCHEMA), ["user_id"])
-    return fraud_from_state(current)
+    return fraud_from_state(_current(spark, root, "users", USER_STATE_SCHEMA))

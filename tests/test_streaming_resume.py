@@ -7,8 +7,10 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from eventlens.operators.cleaning import clean_events
-from eventlens.streaming import jobs
+from eventlens.streaming import incremental, jobs, state
 
 T0 = dt.datetime(2024, 1, 1, 9, 0, 0)
 
@@ -72,3 +74,54 @@ def test_files_that_land_days_late_lose_no_rows(spark):
     got = jobs.clean_table(spark, root)
     assert got.count() == expected.count() == 14
     assert got.exceptAll(expected).count() == 0
+
+
+def test_running_totals_count_rows_that_land_six_days_late(spark):
+    """Made-up files, the last of which repeats rows and brings a day that was ingested six days before the newest."""
+    base = tempfile.mkdtemp(prefix="eventlens-stream-test-")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    files = [made_up_rows(10, range(1, 4)), made_up_rows(11, range(1, 4)), made_up_rows(5, range(2, 9)) + made_up_rows(11, range(3, 4))]
+    runs = {"hourly": jobs.run_hourly_counts, "sessions": jobs.run_sessions, "funnel": jobs.run_daily_funnel, "fraud": jobs.run_fraud_flags}
+    for k, rows in enumerate(files):
+        land(spark, landing, f"f{k}.parquet", rows, 1_700_000_000 + 100 * k)
+        for name, run in runs.items():  # stopped after each file and started again
+            run(spark, landing, os.path.join(base, name), state_partitions=2)
+    hours = jobs.hourly_counts(spark, os.path.join(base, "hourly")).collect()
+    assert sorted((r.hour_start.day, r.events) for r in hours) == [(6, 7), (11, 3), (12, 3)]
+    sessions = jobs.session_table(spark, os.path.join(base, "sessions")).collect()
+    assert len(sessions) == 13 and {r.session_id for r in sessions if r.user_id == 3} == {"3_1", "3_2", "3_3"}
+    funnel = jobs.daily_funnel(spark, os.path.join(base, "funnel")).where("step_number = 1").collect()
+    assert sorted((r.date.day, r.users) for r in funnel) == [(6, 7), (11, 3), (12, 3)]
+    users = jobs._current(spark, os.path.join(base, "fraud"), "users", jobs.USER_STATE_SCHEMA).collect()
+    assert {r.user_id: r._rows for r in users} == {1: 2, 2: 3, 3: 3, 4: 1, 5: 1, 6: 1, 7: 1, 8: 1}
+
+
+def test_a_merged_day_takes_up_rows_that_land_later(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="eventlens-stream-test-"), "features")
+    table = lambda rows: spark.createDataFrame(rows, jobs.EVENT_SCHEMA)
+    first = made_up_rows(1, range(1, 5)) + made_up_rows(2, range(1, 5))
+    incremental.run_all_days(spark, table(first), root, 2)
+    day = incremental.ingestion_days(table(first))[0]
+    assert incremental.merge_day(spark, table(first), root, day) is False
+    late = first + made_up_rows(1, range(4, 7))  # one copy and two new rows
+    assert incremental.merge_day(spark, table(late), root, day) is True
+    found = incremental.run_all_days(spark, table(late), root, 2)
+    assert {r.user_id: (r.total_events, r.total_sessions, r.total_spending) for r in found.collect()} == {
+        **{u: (2, 2, 3.0) for u in range(1, 5)}, 5: (1, 1, 1.5), 6: (1, 1, 1.5)}
+
+
+def test_a_merge_that_stopped_halfway_is_repeated_without_counting_twice(spark):
+    root = tempfile.mkdtemp(prefix="eventlens-stream-test-")
+    counts = lambda rows: spark.createDataFrame(rows, "key long, n long")
+    merge = lambda rows, version: state.merge_state(
+        f"{root}/t", counts([]).schema, counts(rows), state.key_bucket(4, "key"),
+        lambda stored, more: stored.unionByName(more).groupBy("key").agg(F.sum("n").alias("n")), version)
+    merge([(k, 1) for k in range(20)], 0)
+    merge([(3, 10), (4, 10)], 1)
+    merge([(3, 100)], 2)
+    merge([(3, 100), (5, 100)], 2)  # the same version again, now whole
+    read = lambda version: {r.key: r.n for r in state.read_state(spark, f"{root}/t", counts([]).schema, version).collect()}
+    ones = {k: 1 for k in range(20)}
+    assert read(3) == {**ones, 3: 111, 4: 11, 5: 101}
+    assert state.last_commit(spark, root)[0] == -1
