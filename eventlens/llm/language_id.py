@@ -91,7 +91,8 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Count n-grams of about ``sample`` texts per language, chosen by a hash of ``doc_id``.
+    """Count n-grams of about ``sample`` texts per language, chosen by a hash of ``doc_id``,
+    or of the text where that is null.
 
     Rows whose ``lang`` or ``text`` is null teach nothing.  The languages'
     shares come from all rows.
@@ -105,7 +106,7 @@ def fit_language_model(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     if not languages:
         return LanguageModel([], np.zeros((0, BUCKETS)), np.zeros(0))
     totals = F.create_map(*[F.lit(x) for r in found for x in (r["lang"], r["n"])])
-    chosen = docs.where(hashed_share(F.coalesce("doc_id", F.lit(0)), sample, totals[F.col("lang")], "language"))
+    chosen = docs.where(hashed_share(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), sample, totals[F.col("lang")], "language"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
