@@ -29,10 +29,13 @@ from pyspark.sql import types as T
 LANE = 512
 
 #: Characters of text that are aligned in one go; a longer text is a piece of its own.
-PIECE = 1_500_000
+PIECE = 400_000
 
 #: Distinct words whose tokens are remembered in a Python worker.
-WORDS = 400_000
+WORDS = 200_000
+
+#: Texts whose links are scored in one go.
+ROWS = 256
 
 #: A text is cut before a space that follows anything but white space: no token crosses it.
 _CUT = re.compile(r"(?<=\S) ")
@@ -260,13 +263,15 @@ def link_scores(aligned: DataFrame, counts: DataFrame, piece_model: str) -> Data
     @F.arrow_udf(T.StructType([T.StructField("n_best", T.LongType()), T.StructField("count_sum", T.LongType())]))
     def score(links: pa.Array) -> pa.Array:
         pairs, n, best = known.value
-        sums = []
-        at = np.searchsorted(pairs, links.flatten().to_numpy())
-        offsets = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(links), 0).to_numpy())])
-        for values in (best, n):
-            total = np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)])
-            sums.append(pa.array(total[offsets[1:]] - total[offsets[:-1]]))
-        return pa.StructArray.from_arrays(sums, names=["n_best", "count_sum"])
+        sums = np.zeros((2, len(links)), dtype=np.int64)
+        for start in range(0, len(links), ROWS):  # links of a whole batch would take several copies of it
+            part = links.slice(start, ROWS)
+            at = np.searchsorted(pairs, part.flatten().to_numpy())
+            offsets = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False))])
+            for own, values in zip(sums, (best, n)):
+                total = np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)])
+                own[start:start + ROWS] = total[offsets[1:]] - total[offsets[:-1]]
+        return pa.StructArray.from_arrays([pa.array(own) for own in sums], names=["n_best", "count_sum"])
 
     aligned = aligned.drop("n_best", "count_sum")
     return aligned.select("*", score("links").alias("_scored")).select(*aligned.columns, "_scored.n_best", "_scored.count_sum")
