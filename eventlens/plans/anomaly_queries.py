@@ -120,15 +120,15 @@ def user_activity_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_zscore_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Event rows priced more than three sample deviations from the mean."""
-    out = an.zscore_outliers(materialize(prepared_events(spark, folder)), "price", 3.0)
-    return out.select("user_id", "timestamp", "event_type", "product_id", "session_id", "price",
-                      "anomaly_type", "deviation")
+    columns = ["user_id", "timestamp", "event_type", "product_id", "session_id", "price"]
+    out = an.zscore_outliers(materialize(prepared_events(spark, folder).select(*columns)), "price", 3.0)
+    return out.select(*columns, "anomaly_type", "deviation")
 
 
 def fraud_rule_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Users breaking the fixed fraud rules, highest risk first."""
     # The price cut-off and the per-user rules both read the prepared events.
-    return an.fraud_rule_flags(materialize(prepared_events(spark, folder)))
+    return an.fraud_rule_flags(materialize(prepared_events(spark, folder).select("user_id", "event_type", "hour", "price")))
 
 
 def top_suspicious_users(spark: SparkSession, folder: str) -> DataFrame:
