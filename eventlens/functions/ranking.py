@@ -3,14 +3,15 @@
 A window ordered over a whole table runs in a single task.  The helpers here
 split the ordering key into value ranges instead:
 
-1. approximate quantiles of the key give range boundaries (a small array),
-2. each row learns its range from the boundaries,
-3. per-range totals (one small row per range) give each range an offset,
-4. a window partitioned by range adds the local running total.
+1. ``repartitionByRange`` spreads the rows in order; each keeps the number of
+   its partition,
+2. per-range totals (one small row per range) give each range an offset,
+3. a window partitioned by range adds the local running total.
 
 Every range holds about the same number of rows whatever the skew of the
 weights, and the result is exact: the boundaries only decide which task does
-the work, never the answer.
+the work, never the answer.  The work per row does not depend on the number
+of partitions.
 """
 
 from __future__ import annotations
@@ -25,58 +26,36 @@ from ..session import materialize
 APPROX_ACCURACY = 10_000
 
 
-def _range_count(df: DataFrame, ranges: int | None) -> int:
-    if ranges:
-        return max(1, int(ranges))
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def prefix_sum(df: DataFrame, order_col: str, weight_col: str | None = None,
                group_cols: Sequence[str] = (), out_col: str = "cum",
-               ranges: int | None = None, stored: bool = False) -> DataFrame:
+               ranges: int | None = None) -> DataFrame:
     """Add ``out_col``: the running total of ``weight_col`` (1 when omitted)
     over rows ordered by ``order_col`` within each group, current row included.
 
     Rows must be distinct on ``group_cols + [order_col]`` (for instance the
     output of a ``groupBy`` on those columns), so the running total is a
-    function of the key.  The input is read three times (range bounds,
-    range totals, ranks), so it is materialised first unless ``stored``
-    says it already is.
+    function of the key.  The ranged rows are stored once, because the range
+    totals and the ranks both read them.  ``ranges`` fixes their number; by
+    default it follows the size of the data.
     """
     g = list(group_cols)
-    if not stored:
-        df = materialize(df)
-    n_ranges = _range_count(df, ranges)
+    keys = [*g, order_col]
+    ranged = df.repartitionByRange(int(ranges), *keys) if ranges else df.repartitionByRange(*keys)
     weight = F.col(weight_col) if weight_col else F.lit(1).cast("long")
-    work = df.withColumn("_w", weight)
-    if n_ranges > 1:
-        probs = [i / n_ranges for i in range(1, n_ranges)]
-        if g:
-            bounds = work.groupBy(*g).agg(
-                F.percentile_approx(order_col, probs, APPROX_ACCURACY).alias("_bounds"))
-            # One row per group; callers group by a handful of labels only.
-            work = work.join(F.broadcast(bounds), g, "left")
-            bounds_col = F.col("_bounds")
-        else:
-            # A one-row subquery, projected as a column before use in a lambda.
-            work = work.withColumn("_bounds", work.agg(
-                F.percentile_approx(order_col, probs, APPROX_ACCURACY)).scalar())
-            bounds_col = F.col("_bounds")
-        value = F.col(order_col)
-        work = work.withColumn("_range", F.size(F.filter(bounds_col, lambda b: b < value))).drop("_bounds")
-    else:
-        work = work.withColumn("_range", F.lit(0))
+    work = materialize(ranged.withColumns({"_w": weight, "_range": F.spark_partition_id()}))
 
     totals = work.groupBy(*g, "_range").agg(F.sum("_w").alias("_range_total"))
     before = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*g, "_range",
+    offsets = totals.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(g)], F.col("_range").alias("_r"),
                             F.coalesce(F.sum("_range_total").over(before), F.lit(0)).alias("_offset"))
-    # At most one row per group and range: bounded by the range count.
-    work = work.join(F.broadcast(offsets), g + ["_range"], "inner")
+    # One row per range and one more per group.
+    same = F.col("_range") == F.col("_r")
+    for i, c in enumerate(g):
+        same = same & F.col(c).eqNullSafe(F.col(f"_g{i}"))
     local = (Window.partitionBy(*g, "_range").orderBy(order_col)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (work.withColumn(out_col, F.col("_offset") + F.sum("_w").over(local))
-                .drop("_w", "_range", "_offset"))
+    return (work.join(offsets, same, "inner").withColumn(out_col, F.col("_offset") + F.sum("_w").over(local))
+                .drop("_w", "_range", "_r", "_offset", *[f"_g{i}" for i in range(len(g))]))
 
 
 def dense_rank_by_value(df: DataFrame, value_col: str, out_col: str = "dense_rank",
@@ -116,10 +95,9 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     g = list(group_cols)
     clean = df.select(*g, F.col(value_col).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    hist = materialize(value_histogram(clean, "_v", g))
-    cum = prefix_sum(hist, "_v", "_n", g, "_cum", ranges, stored=True).withColumn(
+    cum = prefix_sum(value_histogram(clean, "_v", g), "_v", "_n", g, "_cum", ranges).withColumn(
         "_before", F.col("_cum") - F.col("_n"))
-    totals = hist.groupBy(*g).agg(F.sum("_n").alias("_total"))
+    totals = cum.groupBy(*g).agg(F.sum("_n").alias("_total"))
 
     # Target ranks (0-based) for every probability: lower and upper neighbour.
     p_arr = F.array(*[F.lit(float(p)) for p in probs])
@@ -131,12 +109,12 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     wanted = targets.select(*g, "_i", F.explode(F.array(
         F.struct(F.lit(0).alias("_side"), F.col("_lo").alias("_rank")),
         F.struct(F.lit(1).alias("_side"), F.col("_hi").alias("_rank")))).alias("_t")).select(
-        *g, "_i", "_t._side", "_t._rank")
+        *[F.col(c).alias(f"_g{i}") for i, c in enumerate(g)], "_i", "_t._side", "_t._rank")
     # Two rows per probability and group: a bounded broadcast.
-    cond = [cum["_before"] <= wanted["_rank"], wanted["_rank"] < cum["_cum"]]
-    cond += [cum[c].eqNullSafe(wanted[c]) for c in g]
-    hits = cum.join(F.broadcast(wanted), cond, "inner").select(
-        *[cum[c] for c in g], wanted["_i"], wanted["_side"], cum["_v"])
+    cond = (F.col("_before") <= F.col("_rank")) & (F.col("_rank") < F.col("_cum"))
+    for i, c in enumerate(g):
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_g{i}"))
+    hits = cum.join(F.broadcast(wanted), cond, "inner").select(*g, "_i", "_side", "_v")
     picked = hits.groupBy(*g, "_i").agg(
         F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_vlo"),
         F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_vhi"))

@@ -12,7 +12,7 @@ from ..operators import anomaly as an
 from ..operators import forest as fo
 from ..operators import timeseries as ts
 from ..session import materialize, results_folder
-from ..sources.sinks import write_table
+from ..sources.sinks import read_csv_result, write_table
 from .event_queries import PREPARED_EVENTS_SQL
 from .inputs import prepared_events
 
@@ -220,7 +220,7 @@ def anomaly_scan_job(spark: SparkSession, folder: str, output: str | None = None
     rows = []
     for name, table in tables.items():
         written = write_table(table, f"{root}/{name}", skip_empty=True)
-        count = spark.read.options(header="true").csv(f"{root}/{name}").count() if written else 0
+        count = read_csv_result(spark, f"{root}/{name}", table.schema).count() if written else 0
         log.info("%s: %d rows%s", name, count, "" if written else " (nothing written)")
         rows.append((name, count, written))
     return spark.createDataFrame(rows, "table string, rows long, written boolean")

@@ -21,7 +21,7 @@ from ..operators.sessions import session_summary as summarise_sessions
 from ..operators.sessions import sessionize
 from ..operators.timeseries import daily_peaks, gap_filled_counts
 from ..session import results_folder
-from ..sources.sinks import write_table
+from ..sources.sinks import read_table, write_table
 from .inputs import cleaned_events, prepared_events, raw_events, users
 
 log = logging.getLogger("eventlens")
@@ -166,7 +166,7 @@ def event_preparation(spark: SparkSession, folder: str, output: str | None = Non
     path = output or results_folder(spark, "processed_events")
     prepared = prepared_events(spark, folder).select(*PREPARED_COLUMNS)
     write_table(prepared, path, fmt="parquet")
-    stored = spark.read.parquet(path)
+    stored = read_table(spark, path)
     summary = stored.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("session_id").alias("sessions")).first()
     log.info("event preparation: %d rows before cleaning, %d after, %d sessions",
              raw_events(spark, folder).count(), summary["rows"], summary["sessions"])
@@ -227,4 +227,4 @@ def traffic_peak_report(spark: SparkSession, folder: str, output: str | None = N
     """Busiest minute and silent stretches per day; writes the minute series."""
     path = output or results_folder(spark, "events_per_minute")
     write_table(gap_filled_counts(prepared_events(spark, folder), "minute"), path, fmt="parquet")
-    return daily_peaks(spark.read.parquet(path))
+    return daily_peaks(read_table(spark, path))

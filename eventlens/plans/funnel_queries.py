@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import funnel as fn
 from ..session import results_folder
@@ -96,8 +97,8 @@ def critical_drop_offs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_funnel_users(spark: SparkSession, folder: str) -> DataFrame:
-    """The funnel with estimated distinct users per step."""
-    return fn.approx_conversion_funnel(cleaned_events(spark, folder))
+    """The funnel with users per step estimated from daily sketches."""
+    return fn.approx_conversion_funnel(cleaned_events(spark, folder), F.to_date("event_time"))
 
 
 def segment_funnel_by_brand(spark: SparkSession, folder: str) -> DataFrame:

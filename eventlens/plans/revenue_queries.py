@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import revenue as rv
 from ..session import materialize, results_folder
 from ..sources import tables
-from ..sources.sinks import write_table
+from ..sources.sinks import read_table, write_table
 
 ORDERS_IN_USD_SQL = """
 WITH o AS (SELECT DISTINCT * FROM shop_orders),
@@ -59,7 +59,7 @@ def quarterly_revenue_report(spark: SparkSession, folder: str, output: str | Non
     path = output or results_folder(spark, "quarterly_revenue")
     report = rv.quarterly_revenue(materialize(_valued_orders(spark, folder)))
     write_table(report.coalesce(1), path, fmt="parquet")
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def channel_value_report(spark: SparkSession, folder: str) -> DataFrame:

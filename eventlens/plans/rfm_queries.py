@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import rfm
 from ..session import materialize, results_folder
-from ..sources.sinks import write_table
+from ..sources.sinks import read_table, write_table
 from .cohort_queries import ORDER_EVENTS_SQL
 from .event_queries import PREPARED_EVENTS_SQL
 from .inputs import order_events, prepared_events, users
@@ -172,7 +172,7 @@ def rfm_segment_report(spark: SparkSession, folder: str, output: str | None = No
     segmented = rfm.rfm_segments(rfm_quantile_scores(spark, folder))
     path = output or results_folder(spark, "rfm_segments")
     write_table(segmented, path, fmt="parquet")
-    stored = spark.read.parquet(path)
+    stored = read_table(spark, path)
     for row in stored.groupBy("segment").count().orderBy(F.desc("count"), "segment").collect():
         log.info("segment %s: %d users", row["segment"], row["count"])
     return stored

@@ -14,7 +14,7 @@ from ..operators.sampling import fixed_size_sample as draw_fixed
 from ..operators.sampling import ks_two_sample, mean_median_drift
 from ..operators.sampling import whole_user_sample as draw_users
 from ..session import materialize, results_folder
-from ..sources.sinks import write_table
+from ..sources.sinks import read_table, write_table
 from .event_queries import PREPARED_EVENTS_SQL
 from .inputs import prepared_events
 
@@ -36,7 +36,7 @@ def _save_ids(spark: SparkSession, sample: DataFrame, name: str) -> DataFrame:
     continue from the stored copy."""
     path = results_folder(spark, name)
     write_table(sample, path, fmt="parquet")
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def fixed_size_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,18 @@
 """Result sinks.
 
-Results are written with Spark's own writers: each task writes its part,
-nothing passes through the driver, and ``overwrite`` replaces what an earlier
-run left in the folder.
+A result table is a folder of versions.  Each run writes its rows with Spark's
+own writers into a new subfolder, and only when that is complete does one
+small file under ``versions/`` make it the current one.  A run that stops
+halfway, or runs again, therefore never disturbs the version that readers use.
+Old versions stay until whoever owns the folder deletes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -30,39 +35,56 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+VERSION_SCHEMA = "number long, folder string"
+
+
+def _latest_version(spark: SparkSession, path: str) -> Row | None:
     try:
-        spark.read.format("binaryFile").load(path)
+        versions = spark.read.schema(VERSION_SCHEMA).json(f"{path}/versions")
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        return False
-    return True
+        return None
+    return versions.orderBy(F.desc("number"), F.desc("folder")).first()
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "csv", skip_empty: bool = False,
                 partition_by: list[str] | None = None) -> bool:
-    """Write ``df`` to ``path``, replacing earlier output.
+    """Write ``df`` as the new current version of the table at ``path``.
 
     With ``skip_empty`` nothing is written when the result has no rows (one
     cheap ``isEmpty`` probe), except that rows of an earlier run are replaced
     by an empty table; returns whether rows were written.
     """
+    spark = df.sparkSession
     empty = skip_empty and df.isEmpty()
-    if empty and not _exists(df.sparkSession, path):
+    if empty and _latest_version(spark, path) is None:
         return False
-    writer = df.write.mode("overwrite")
+    folder = f"run-{uuid.uuid4().hex}"
+    writer = df.write.options(**CSV_OPTIONS) if fmt == "csv" else df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
-    elif fmt == "parquet":
-        writer.parquet(path)
-    else:
-        writer.format(fmt).save(path)
+    writer.format(fmt).save(f"{path}/{folder}")
+    latest = _latest_version(spark, path)   # read late: the run that ends last wins
+    version = spark.createDataFrame([(latest["number"] + 1 if latest else 1, folder)], VERSION_SCHEMA)
+    version.coalesce(1).write.mode("append").json(f"{path}/versions")
     return not empty
 
 
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder that holds the current version of a table, for other tools to read."""
+    latest = _latest_version(spark, path)
+    if latest is None:
+        raise FileNotFoundError(f"no finished result at {path}")
+    return f"{path}/{latest['folder']}"
+
+
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The current version of a table written by :func:`write_table`.  The
+    returned rows stay the same when a later run adds a version."""
+    return spark.read.format(fmt).load(current_folder(spark, path))
+
+
 def read_csv_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by :func:`write_table` back with its schema."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    """The current version of a CSV table written by :func:`write_table`, with its schema."""
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(current_folder(spark, path))

@@ -7,6 +7,7 @@ import numpy as np
 from eventlens.operators import rfm
 from eventlens.plans import cluster_queries, event_queries, report_queries
 from eventlens.plans.inputs import prepared_events
+from eventlens.sources.sinks import current_folder, read_table
 
 
 def test_choose_k_scores_every_k(spark, sf0001):
@@ -35,9 +36,9 @@ def test_batch_report_writes_its_tables_and_returns_the_figures(spark, sf0001, t
     assert abs(row["avg_session_length"] - len(events) / events["session_id"].nunique()) < 1e-9
     steps = [set(events.loc[events["event_type"] == s, "user_id"]) for s in ("view", "cart", "purchase")]
     assert abs(row["conversion_rate"] - 100 * len(set.intersection(*steps)) / len(steps[0])) < 1e-9
-    assert spark.read.parquet(str(tmp_path / "processed_events")).count() == len(events)
+    assert read_table(spark, str(tmp_path / "processed_events")).count() == len(events)
     for table in ("funnel", "retention_matrix", "rfm_segments", "user_clusters", "kpi_summary"):
-        assert spark.read.option("header", True).csv(str(tmp_path / table)).count() > 0
+        assert spark.read.option("header", True).csv(current_folder(spark, str(tmp_path / table))).count() > 0
 
 
 def test_insights_agree_with_the_figures(spark, sf0001):

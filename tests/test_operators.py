@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.ranking import dense_rank_by_value, exact_quantiles, prefix_sum
 from eventlens.operators import anomaly as an
-from eventlens.operators import cleaning, clustering, cohort, funnel, rfm, sampling, sessions, timeseries
+from eventlens.operators import cleaning, clustering, cohort, funnel, kmeans, rfm, sampling, sessions, timeseries
 from eventlens.plans.inputs import prepared_events
 
 T0 = datetime(2024, 1, 1, 0, 0, 0)
@@ -336,6 +336,27 @@ def test_silhouette_matches_brute_force(spark):
     assert got.clusters == 3 and abs(got.silhouette - np.mean(s)) < 1e-9
 
 
+def test_funnel_from_daily_sketches(spark):
+    """Made-up users: all view on day 0, every 2nd puts in the cart on day 1, every 4th buys on day 2, some only buy."""
+    users = spark.range(120_000)
+    log = users.selectExpr("id user_id", "'view' event_type", "0 day").unionAll(
+        users.where("id % 2 = 0").selectExpr("id", "'cart'", "1")).unionAll(
+        users.where("id % 4 = 0").selectExpr("id", "'purchase'", "2")).unionAll(
+        users.where("id % 100 = 0").selectExpr("-id - 1", "'purchase'", "2")).unionAll(
+        users.where("id < 5").selectExpr("id", "'Purchase '", "2"))
+    exact = funnel.conversion_funnel(log).orderBy("step_number").collect()
+    assert [r.users for r in exact] == [120_000, 60_000, 30_000]
+    days = funnel.step_sketches(log, F.col("day"), lg_entries=16)
+    for got, want in zip(funnel.funnel_from_sketches(days, lg_entries=16).orderBy("step_number").collect(), exact):
+        assert got.users == pytest.approx(want.users, rel=0.03)
+    # Large sketches hold every user; with small ones the error would be too large, so users are counted.
+    for size in (18, 10):
+        assert funnel.approx_conversion_funnel(log, F.col("day"), lg_entries=size).orderBy("step_number").collect() == exact
+    one_day = funnel.funnel_from_sketches(days.where("period = 0"), lg_entries=16).orderBy("step_number").collect()
+    assert [r.users for r in one_day][1:] == [0, 0]
+    assert [r.users for r in funnel.approx_conversion_funnel(log.limit(0), F.col("day")).collect()] == [0, 0, 0]
+
+
 def test_kmeans_laws(spark):
     rng = np.random.default_rng(9)
     pts = np.concatenate([rng.normal(c, 0.3, (50, 3)) for c in (0, 3, 6)])
@@ -349,6 +370,25 @@ def test_kmeans_laws(spark):
     assert np.allclose(again.centers, fit.centers)
 
 
+def test_kmeans_of_many_sizes_in_shared_passes(spark):
+    """Starts settled on few rows still reach an optimum of all rows, scored as labelled points are."""
+    rng = np.random.default_rng(4)
+    pts = np.concatenate([rng.normal(c, 0.2, (200, 2)) for c in (0, 2, 5, 9)])
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)] + [(-1, None, 1.0), (-2, float("nan"), 1.0)],
+                               "user_id bigint, x double, y double")
+    fits = kmeans.fit_kmeans_for(df, ["x", "y"], [1, 2, 4], n_init=4, sample=40)
+    scores = kmeans.squared_silhouettes(df, ["x", "y"], fits)
+    assert scores[1] is None and fits[1].cost == pytest.approx(((pts - pts.mean(axis=0)) ** 2).sum())
+    assert sorted(fits[4].sizes) == [200] * 4
+    for k in (2, 4):
+        own = ((pts[:, None] - fits[k].centers) ** 2).sum(axis=2)
+        assert fits[k].cost == pytest.approx(own.min(axis=1).sum())
+        assert np.allclose([pts[own.argmin(axis=1) == j].mean(axis=0) for j in range(k)], fits[k].centers)
+        labelled = clustering.nearest_centroid(df.where("user_id >= 0"), ["x", "y"], fits[k].centers)
+        assert scores[k] == pytest.approx(clustering.squared_silhouette(labelled, ["x", "y"]))
+    assert kmeans.fit_kmeans_for(df.where("user_id < 0"), ["x", "y"], [2]) == {}
+
+
 def test_isolation_forest_finds_planted_outliers(spark):
     from eventlens.operators import forest
 

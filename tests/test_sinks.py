@@ -6,7 +6,10 @@ import datetime as dt
 import os
 import tempfile
 
-from eventlens.sources.sinks import read_csv_result, write_table
+import pytest
+from pyspark.sql import functions as F
+
+from eventlens.sources.sinks import current_folder, read_csv_result, read_table, write_table
 
 
 def test_csv_round_trip_keeps_awkward_values(spark):
@@ -41,3 +44,20 @@ def test_an_empty_result_replaces_earlier_rows(spark, tmp_path):
     assert write_table(df, path, skip_empty=True) is True
     assert write_table(df.limit(0), path, skip_empty=True) is False
     assert read_csv_result(spark, path, df.schema).count() == 0
+
+
+def test_readers_keep_their_version_while_runs_repeat_or_fail(spark, tmp_path):
+    path = str(tmp_path / "result")
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, path)
+    write_table(spark.range(5), path, fmt="parquet")
+    first = read_table(spark, path)
+    broken = spark.range(100, numPartitions=4).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        write_table(broken, path, fmt="parquet")
+    assert read_table(spark, path).count() == 5
+    # A run may read the result that it replaces.
+    write_table(read_table(spark, path).where("id < 2"), path, fmt="parquet", partition_by=None)
+    assert read_table(spark, path).count() == 2
+    assert first.count() == 5
+    assert current_folder(spark, path).startswith(path)
