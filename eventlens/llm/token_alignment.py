@@ -195,8 +195,15 @@ def _aligner(byte_ranks: bytes, piece_model: bytes) -> Aligner:
     return Aligner(byte_ranks, piece_model)
 
 
-_ADDED = T.StructType([T.StructField("n_a", T.LongType()), T.StructField("n_b", T.LongType()),
-                       T.StructField("groups", T.StringType()), T.StructField("links", T.ArrayType(T.LongType()))])
+def _added_columns(byte_ranks: bytes, piece_model: bytes) -> T.StructType:
+    """Columns of an alignment; links are 32-bit numbers where the vocabularies allow it, to halve what tasks hold."""
+    import sentencepiece
+
+    size_a = 1 + max(int(line.split()[1]) for line in byte_ranks.splitlines() if line)
+    size_b = sentencepiece.SentencePieceProcessor(model_proto=piece_model).get_piece_size()
+    link = T.IntegerType() if size_a * size_b < 1 << 31 else T.LongType()
+    return T.StructType([T.StructField("n_a", T.LongType()), T.StructField("n_b", T.LongType()),
+                         T.StructField("groups", T.StringType()), T.StructField("links", T.ArrayType(link))])
 
 
 def align_texts(docs: DataFrame, byte_ranks: str, piece_model: str) -> DataFrame:
@@ -213,7 +220,9 @@ def align_texts(docs: DataFrame, byte_ranks: str, piece_model: str) -> DataFrame
     """
     with open(byte_ranks, "rb") as file_a, open(piece_model, "rb") as file_b:
         vocabularies = file_a.read(), file_b.read()
-    docs = docs.drop(*_ADDED.fieldNames())
+    columns = _added_columns(*vocabularies)
+    docs = docs.drop(*columns.fieldNames())
+    small, names = columns["links"].dataType.elementType == T.IntegerType(), columns.fieldNames()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*vocabularies)
@@ -225,13 +234,13 @@ def align_texts(docs: DataFrame, byte_ranks: str, piece_model: str) -> DataFrame
                 before = sizes[start - 1] if start else 0
                 stop = max(start + 1, int(np.searchsorted(sizes, before + PIECE, side="right")))
                 n_a, n_b, groups, n_links, links = aligner.align(texts.slice(start, stop - start).to_pylist())
-                offsets = np.concatenate([[0], np.cumsum(n_links)]).astype(np.int32)
+                offsets, links = np.concatenate([[0], np.cumsum(n_links)]).astype(np.int32), links.astype(np.int32 if small else np.int64)
                 added = [pa.array(n_a), pa.array(n_b), pa.array(groups, pa.string()), pa.ListArray.from_arrays(offsets, pa.array(links))]
                 piece = batch.slice(start, stop - start)
-                yield pa.RecordBatch.from_arrays([*piece.columns, *added], names=[*piece.schema.names, *_ADDED.fieldNames()])
+                yield pa.RecordBatch.from_arrays([*piece.columns, *added], names=[*piece.schema.names, *names])
                 start = stop
 
-    return docs.mapInArrow(align, T.StructType([*docs.schema.fields, *_ADDED.fields]))
+    return docs.mapInArrow(align, T.StructType([*docs.schema.fields, *columns.fields]))
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
