@@ -32,6 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of passes that grows with the logarithm of the longest path.  A pass is
     two pre-aggregated minima and two joins over the edges, stored in the
     shared folder, so neither a hub nor a large component meets in one task.
+    The joins merge, since the minima are as many as the nodes and would pass
+    through the driver in a broadcast.
     """
     a, b = F.col("a"), F.col("b")
     stars = materialize(edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
@@ -39,10 +41,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = stars.union(stars.select(b.alias("a"), a.alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = both.join(least, "a").where(b > a).select(b.alias("a"), F.col("m").alias("b"))
+        large = both.join(least.hint("merge"), "a").where(b > a).select(b.alias("a"), F.col("m").alias("b"))
         large = materialize(large.distinct())
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where(b != F.col("m")).select(b.alias("a"), F.col("m").alias("b"))
+        small = large.join(least.hint("merge"), "a").where(b != F.col("m")).select(b.alias("a"), F.col("m").alias("b"))
         stars = materialize(small.union(least.select("a", F.col("m").alias("b"))).distinct())
         now = stars.agg(F.count(F.lit(1)), F.sum(F.hash("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

@@ -142,6 +142,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Both are compared in bounded blocks, so no link is skipped because its
     group is large, and only spanning edges of each block leave a task.
 
+    All tables joined here grow with the corpus, so they are merged: a
+    broadcast would pass one of them whole through the driver.  Its size is
+    guessed from the stored file, which for the bands is far too low.
+
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
     (the smallest ``doc_id`` reachable by links) and ``kept`` (that document
     itself).  Texts that are null, empty or blank have no shingles and are
@@ -163,7 +167,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.min("id").alias("head"), F.max("id").alias("tail"), F.count(F.lit(1)).alias("n"),
         F.sum(F.hash("id").cast("long")).alias("total"), F.bit_xor(F.xxhash64("id")).alias("mark"))
         .where("head < tail").groupBy("head", "tail", "n", "total", "mark").agg(F.min("bucket").alias("bucket")))
-    members = materialize(buckets.join(shared, "bucket").select("id", F.col("bucket").alias("group")))
+    members = materialize(buckets.join(shared.hint("merge"), "bucket").select("id", F.col("bucket").alias("group")))
 
     def similar(group: int, across: np.ndarray, table: pa.Table) -> dict[str, np.ndarray]:
         codes = np.frombuffer(b"".join(table["registers"].to_pylist()), dtype=np.uint8).reshape(-1, REGISTERS)
@@ -188,16 +192,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return _edges(table["id"].to_numpy(), 100 * common >= percent * (np.add.outer(sizes, sizes) - common))
 
     candidates = connected_components(compare_blocks(
-        members.join(classes.select("id", "size", "registers"), "id"), similar, "a bigint, b bigint"))
+        members.join(classes.select("id", "size", "registers").hint("merge"), "id"), similar, "a bigint, b bigint"))
     members = candidates.select(F.col("node").alias("id"), F.col("component").alias("group"))
-    members = members.join(classes.select("id", "size"), "id")
-    # The ids grow with the corpus: they are merged with the texts at every size, not broadcast at some.
+    members = members.join(classes.select("id", "size").hint("merge"), "id")
     texts = docs.join(members.hint("merge"), docs.doc_id == members.id).select("group", "id", "size", "text")
     links = connected_components(compare_blocks(texts, same, "a bigint, b bigint", weight="size"))
 
-    found = classes.join(links, classes.id == links.node, "left").select(
+    found = classes.join(links.hint("merge"), classes.id == links.node, "left").select(
         "print", F.coalesce("component", "id").alias("component"))
-    return (signed.join(found, "print", "left")
+    return (signed.join(found.hint("merge"), "print", "left")
                   .withColumn("component_id", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(),
                                                      F.col("component")).otherwise(F.col("doc_id")))
                   .select("doc_id", "n_shingles", "component_id",
