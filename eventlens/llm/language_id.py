@@ -136,10 +136,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang:string, score:double>")
     def predict(texts: pa.Array) -> pa.Array:
         names, scores = shared.value.score(texts)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
 
-    found = docs.withColumn("_found", predict(F.col("text").cast("string")))
+    # Were it deterministic, a later filter on the language would score every text a second time, in workers of its own.
+    judge = F.arrow_udf(predict, "struct<lang:string, score:double>").asNondeterministic()
+    found = docs.withColumn("_found", judge(F.col("text").cast("string")))
     return (found.withColumn("lang_pred", F.col("_found.lang")).withColumn("score", F.col("_found.score")).drop("_found"))
