@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from eventlens.operators import cohort, funnel, sessions
+from eventlens.operators.cleaning import exact_dedupe
 from eventlens.plans import inputs
 
 T0 = datetime(2024, 1, 1)
@@ -33,6 +34,14 @@ def test_filters_reach_the_scan(spark, sf0001):
     assert "user_agent" not in read and "brand" not in read
 
 
+def test_repeats_are_dropped_after_the_shuffle(spark):
+    rows = [(1, 0.0), (1, -0.0), (2, float("nan")), (2, float("nan")), (3, None), (3, None), (4, 1.5)]
+    distinct = exact_dedupe(spark.createDataFrame(rows, "`a.b` long, price double").repartition(7))
+    above_shuffle, _, below = executed_plan(distinct).partition("Exchange hashpartitioning")
+    assert "HashAggregate" in above_shuffle and "HashAggregate" not in below
+    assert sorted(r[0] for r in distinct.collect()) == [1, 2, 3, 4]
+
+
 event_rows = st.lists(
     st.tuples(st.integers(1, 6), st.sampled_from(["view", "cart", "purchase", "View", "remove_from_cart"]),
               st.integers(0, 24 * 90)),
