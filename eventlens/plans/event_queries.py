@@ -153,7 +153,7 @@ def calendar_features_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def sessionize_events(spark: SparkSession, folder: str) -> DataFrame:
     """Session id of every cleaned event (30-minute inactivity gap)."""
-    return sessionize(cleaned_events(spark, folder), time_col="event_time").select(
+    return sessionize(cleaned_events(spark, folder, spread=True), time_col="event_time").select(
         "user_id", "event_time", "session_id")
 
 
