@@ -98,7 +98,7 @@ def critical_drop_offs(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_funnel_users(spark: SparkSession, folder: str) -> DataFrame:
     """The funnel with users per step estimated from daily sketches."""
-    return fn.approx_conversion_funnel(cleaned_events(spark, folder), F.to_date("event_time"))
+    return fn.approx_conversion_funnel(cleaned_events(spark, folder, spread=True), F.to_date("event_time"))
 
 
 def segment_funnel_by_brand(spark: SparkSession, folder: str) -> DataFrame:
