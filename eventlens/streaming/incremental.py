@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import epoch_micros, exact_amount, nan_to_null
-from ..session import shuffle_partitions
+from ..session import shuffle_partitions, work_folder
 from . import state as st
-from .jobs import CHUNKS_PER_MONTH, clean_stream, ingested_on
+from .jobs import CHUNKS_PER_MONTH, COUNTED_COLUMNS, clean_stream, ingested_on
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
@@ -99,7 +99,7 @@ def merge_day(spark: SparkSession, raw: DataFrame, root: str, day: dt.date) -> b
     landed = raw.where(_ingested_on([day])).count()
     if merged_days(spark, root).get(day, 0) >= landed:
         return False
-    _merge(spark, raw, root, {day: landed})
+    _merge(spark, _marked(raw, [day]), root, {day: landed})
     return True
 
 
@@ -107,11 +107,28 @@ def _ingested_on(days: list[dt.date]) -> Column:
     return F.col("ingested_at").isNotNull() & ingested_on(days)
 
 
-def _merge(spark: SparkSession, raw: DataFrame, root: str, landed: dict[dt.date, int]) -> None:
-    """Merge what is new on some ordered days; ``landed`` has the number of rows of each."""
+def _marked(raw: DataFrame, days: list[dt.date]) -> DataFrame:
+    return st.marked_rows(raw.where(_ingested_on(days)), COUNTED_COLUMNS)
+
+
+def _by_merge(raw: DataFrame, backlog: list[dict[dt.date, int]]) -> list[DataFrame]:
+    """The rows of each merge of a backlog.  The log is read once and its rows are stored by merge, however many there are."""
+    days = [day for landed in backlog for day in landed]
+    if len(backlog) < 2:
+        return [_marked(raw, days) for _ in backlog]
+    firsts = F.array(*[F.lit(str(min(landed))) for landed in backlog])
+    path = work_folder(raw.sparkSession, "backlog")
+    (_marked(raw, days).withColumn("_merge", F.size(F.filter(firsts, lambda first: first <= F.col("_day"))))
+        .write.partitionBy("_merge").parquet(path))
+    stored = raw.sparkSession.read.parquet(path)
+    return [stored.where(F.col("_merge") == k + 1).drop("_merge") for k in range(len(backlog))]
+
+
+def _merge(spark: SparkSession, marked: DataFrame, root: str, landed: dict[dt.date, int]) -> None:
+    """Merge what is new among the rows of some ordered days; ``landed`` has the number of rows of each."""
     last, buckets = st.last_commit(spark, root)
     version = last + 1
-    new = st.unseen_rows(raw.where(_ingested_on(list(landed))), root, version)
+    new = st.unseen_rows(marked, root, version)
     month = F.floor(F.col("_chunk") / CHUNKS_PER_MONTH)
     st.merge_state(os.path.join(root, "chunks"), CHUNK_SCHEMA, chunk_summaries(new), st.key_bucket(buckets, "user_id", month=month),
                    lambda stored, more: combine_chunks(stored.unionByName(more)), version)
@@ -141,7 +158,8 @@ def run_all_days(spark: SparkSession, raw: DataFrame, root: str, partitions: int
     """
     merged = merged_days(spark, root)
     due = [(day, landed) for day, landed in _rows_per_day(raw).items() if merged.get(day, 0) < landed]
+    backlog = [dict(due[k:k + DAYS_PER_MERGE]) for k in range(0, len(due), DAYS_PER_MERGE)]
     with shuffle_partitions(spark, partitions):
-        for k in range(0, len(due), DAYS_PER_MERGE):
-            _merge(spark, raw, root, dict(due[k:k + DAYS_PER_MERGE]))
+        for marked, landed in zip(_by_merge(raw, backlog), backlog):
+            _merge(spark, marked, root, landed)
     return current_features(spark, root)

@@ -37,6 +37,9 @@ EVENT_SCHEMA = T.StructType([
 EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
+#: What the cleaning rules and all running totals read of an event.
+COUNTED_COLUMNS = ("event_time", "event_type", "price", "quantity", "user_id")
+
 
 def landed_rows(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The rows of the landing folder as a stream, copies included."""
@@ -84,7 +87,7 @@ def _run_state(spark: SparkSession, landing: str, root: str, max_files_per_trigg
     """Call ``update(new rows, version, buckets)`` for every micro-batch, then commit it."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         buckets = st.last_commit(batch.sparkSession, root)[1]
-        new = st.unseen_rows(batch, root, batch_id)
+        new = st.unseen_rows(st.marked_rows(batch, COUNTED_COLUMNS), root, batch_id)
         update(new, batch_id, buckets)
         new.unpersist()
         st.commit(batch.sparkSession, root, batch_id, buckets)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,23 +106,29 @@ def merge_state(table: str, schema: T.StructType, changes: DataFrame, bucket: Co
     changes.unpersist()
 
 
-def unseen_rows(rows: DataFrame, root: str, version: int) -> DataFrame:
-    """The distinct ``rows`` that no earlier version has brought, remembered for later versions.
+def marked_rows(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """The columns ``keep`` of ``rows`` (all by default), with 128 bits of hash over the whole row and its ingestion day."""
+    columns = rows.columns
+    absent = F.array(*[F.col(c).isNull() for c in columns])
+    hashes = [F.xxhash64(F.lit(k), *columns, absent).alias(f"_h{k}") for k in (1, 2)]
+    return rows.select(*(keep or columns), *hashes, F.coalesce(F.to_date("ingested_at").cast("string"), F.lit("unknown")).alias("_day"))
+
+
+def unseen_rows(marked: DataFrame, root: str, version: int) -> DataFrame:
+    """The distinct rows among ``marked`` (see :func:`marked_rows`) that no earlier version has brought, remembered for later versions.
 
     Copies are equal in every column, ``ingested_at`` included.  A row is
     therefore compared with those of its own ingestion day, however long ago
-    that was, and no other days are read.  Rows are told apart by 128 bits of
-    hash.  The result has some columns more and is persisted; unpersist it when
-    done.
+    that was, and no other days are read.  Rows are told apart by their hash, so
+    only the columns that are counted have to be shuffled.  The result is
+    persisted; unpersist it when done.
     """
-    spark, columns = rows.sparkSession, rows.columns
-    absent = F.array(*[F.col(c).isNull() for c in columns])
-    marked = rows.withColumns({f"_h{k}": F.xxhash64(F.lit(k), *columns, absent) for k in (1, 2)})
-    marked = marked.withColumn("_day", F.coalesce(F.to_date("ingested_at").cast("string"), F.lit("unknown"))).persist()
+    spark, marked = marked.sparkSession, marked.persist()
     days = [r["_day"] for r in marked.select("_day").distinct().collect()]
     schema = T.StructType.fromDDL("_h1 long, _h2 long, _day string, _version long")
     seen = read_or_empty(spark, os.path.join(root, "seen"), schema, [f"_day={d}" for d in days]).where(F.col("_version") < version)
-    new = marked.dropDuplicates(["_h1", "_h2"]).join(seen.select("_h1", "_h2"), ["_h1", "_h2"], "left_anti").persist()
+    distinct = marked.repartition("_h1", "_h2").dropDuplicates()
+    new = distinct.join(seen.select("_h1", "_h2"), ["_h1", "_h2"], "left_anti").persist()
     (new.select("_h1", "_h2", "_day", F.lit(version).alias("_version")).repartition("_day").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("_day", "_version").parquet(os.path.join(root, "seen")))
     marked.unpersist()

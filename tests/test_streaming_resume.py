@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators.cleaning import clean_events
@@ -111,6 +112,20 @@ def test_a_merged_day_takes_up_rows_that_land_later(spark):
         **{u: (2, 2, 3.0) for u in range(1, 5)}, 5: (1, 1, 1.5), 6: (1, 1, 1.5)}
 
 
+def test_a_backlog_of_several_merges_reads_the_log_once(spark):
+    """Made-up events of 40 days, some of them sent twice."""
+    base = tempfile.mkdtemp(prefix="eventlens-stream-test-")
+    rows = [r for day in range(40) for r in made_up_rows(day, range(1, 4))] + made_up_rows(20, range(1, 3))
+    spark.createDataFrame(rows, jobs.EVENT_SCHEMA).write.parquet(f"{base}/log")
+    log = spark.read.parquet(f"{base}/log")
+    read, unseen_rows = [], state.unseen_rows
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(state, "unseen_rows", lambda rows, *more: read.append(rows) or unseen_rows(rows, *more))
+        found = incremental.run_all_days(spark, log, f"{base}/features", 2)
+    assert len(read) == 3 and not any(f"{base}/log" in file for rows in read for file in rows.inputFiles())
+    assert {r.user_id: (r.total_events, r.total_sessions) for r in found.collect()} == {u: (40, 40) for u in (1, 2, 3)}
+
+
 def test_a_merge_that_stopped_halfway_is_repeated_without_counting_twice(spark):
     root = tempfile.mkdtemp(prefix="eventlens-stream-test-")
     counts = lambda rows: spark.createDataFrame(rows, "key long, n long")
