@@ -6,6 +6,7 @@ import re
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -42,6 +43,12 @@ def test_repeats_are_dropped_after_the_shuffle(spark):
     assert sorted(r[0] for r in distinct.collect()) == [1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("columns", [["timestamp"], ["user_id", "event_type", "hour", "price"]])
+def test_reading_tasks_of_prepared_events_hold_no_distinct_rows(spark, sf0001, columns):
+    above_shuffle, _, below = executed_plan(inputs.prepared_events(spark, sf0001).select(*columns)).partition("REPARTITION_BY_COL")
+    assert "HashAggregate" in above_shuffle and "FileScan" in below and "HashAggregate" not in below
+
+
 event_rows = st.lists(
     st.tuples(st.integers(1, 6), st.sampled_from(["view", "cart", "purchase", "View", "remove_from_cart"]),
               st.integers(0, 24 * 90)),
