@@ -336,6 +336,18 @@ def test_silhouette_matches_brute_force(spark):
     assert got.clusters == 3 and abs(got.silhouette - np.mean(s)) < 1e-9
 
 
+def test_distance_sums_of_near_points_beside_a_far_one():
+    """Made-up points: equal and nearly equal ones far from the origin, and one far outlier."""
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(0, 1, (1100, 3)), np.full((3, 3), 50.0), [[1e6, 0, 0]]])
+    y = np.concatenate([np.full((2, 3), 50.0), np.full((1, 3), 50.0 + 1e-9), rng.normal(0, 1, (40, 3))])
+    in_x, in_y = np.eye(3)[np.arange(len(x)) % 3], np.eye(3)[[2, 2, 2] + [k % 2 for k in range(40)]]
+    to_y, to_x = clustering._distance_sums(x, y, in_x, in_y)
+    distance = np.sqrt(((x[:, None, :] - y[None, :, :]) ** 2).sum(axis=2))
+    np.testing.assert_allclose(to_y, distance @ in_y, rtol=1e-10)
+    np.testing.assert_allclose(to_x, distance.T @ in_x, rtol=1e-10)
+
+
 def test_funnel_from_daily_sketches(spark):
     """Made-up users: all view on day 0, every 2nd puts in the cart on day 1, every 4th buys on day 2, some only buy."""
     users = spark.range(120_000)
