@@ -49,6 +49,22 @@ def test_reading_tasks_of_prepared_events_hold_no_distinct_rows(spark, sf0001, c
     assert "HashAggregate" in above_shuffle and "FileScan" in below and "HashAggregate" not in below
 
 
+def test_prepared_events_are_shuffled_whole_only_once(spark, sf0001):
+    def nodes(plan):
+        yield plan
+        for i in range(plan.children().length()):
+            yield from nodes(plan.children().apply(i))
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = inputs.prepared_events(spark, sf0001)._jdf.queryExecution().executedPlan().initialPlan()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = [n for n in nodes(plan) if n.nodeName() == "Exchange"]
+    assert len([n for n in shuffles if "user_agent" in n.output().mkString(",")]) == 1
+
+
 event_rows = st.lists(
     st.tuples(st.integers(1, 6), st.sampled_from(["view", "cart", "purchase", "View", "remove_from_cart"]),
               st.integers(0, 24 * 90)),
